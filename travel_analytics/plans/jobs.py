@@ -334,3 +334,17 @@ def probe_digests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_tail(spark: SparkSession, base_dir: str) -> DataFrame:
     return digests.log_tail(_log(spark, base_dir))
+
+
+# --- resampling and stored outputs ---------------------------------------------------------
+
+def bootstrap_confidence_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Poisson-bootstrap bands around each route's score regression and weekday means."""
+    from travel_analytics.operators.bootstrap import bootstrap_confidence_bands as bands
+    return bands(_clean(spark, base_dir))
+
+
+def refresh_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build (or reuse) the prepared and daily tables at a fresh location; report row counts."""
+    from travel_analytics.plans.refresh import refresh_outputs as refresh
+    return refresh(spark, _log(spark, base_dir), fresh_location(spark, "outputs"))

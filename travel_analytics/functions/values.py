@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from travel_analytics.config import EXACT_DECIMAL, THRESHOLD_DECIMALS
 
-# White space trimmed from labels and measures: Java's \s plus the no-break space.
-_WS = "[\\s\\u00A0]"
+# White space trimmed from labels and measures: space, tab, line breaks,
+# vertical tab, form feed and the no-break space.
+TRIM_CHARS = " \t\n\r\u000b\u000c\u00a0"
 
 # A plain decimal number: optional sign, digits with an optional point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -20,7 +21,7 @@ def col_of(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing spaces, tabs and no-break spaces."""
-    return F.regexp_replace(col_of(c), f"^{_WS}+|{_WS}+$", "")
+    return F.trim(col_of(c), F.lit(TRIM_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -36,8 +37,9 @@ def finite_number(c: Column | str) -> Column:
     words give null, as do values that overflow to infinity.
     """
     text = strip_ws(c)
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    value = F.when(text.rlike(NUMBER_PATTERN), text).try_cast("double")
+    # The pattern admits no NaN or infinity words; only an overflow is infinite.
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def exact(c: Column | str) -> Column:

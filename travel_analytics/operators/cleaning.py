@@ -59,50 +59,78 @@ def require_log_columns(df: DataFrame) -> DataFrame:
     return normalize_columns(df)
 
 
-def parse_log(raw: DataFrame) -> DataFrame:
-    """Typed view of every raw row, with the first reason it is invalid.
+def stage_log(raw: DataFrame) -> DataFrame:
+    """Cheap first pass over raw rows: strict date, slot label; measures stay text.
 
-    Adds `date` (DateType or null), `departure` (trimmed; blank becomes
-    'nan'), `jam_score` and `travel_time_min` (finite doubles or null) and
-    `reject_reason`: 'bad_date', 'bad_measure', 'non_positive' or null for
-    a valid row.  The logged weekday is kept as `logged_day`.
+    `date` is DateType or null, `departure` is trimmed ('nan' when blank),
+    the logged weekday is kept as `logged_day` and the measures as
+    `_score_text` and `_time_text`.
     """
     df = require_log_columns(raw)
-    score = finite_number("jam_score")
-    minutes = finite_number("travel_time")
-    parsed = df.select(
+    return df.select(
         "route_id", "seq",
         parse_log_date("date").alias("date"),
         F.when(is_blank("departure"), F.lit(BLANK_SLOT_LABEL))
          .otherwise(strip_ws("departure")).alias("departure"),
         F.col("day").alias("logged_day"),
-        score.alias("jam_score"),
-        minutes.alias("travel_time_min"),
+        F.col("jam_score").alias("_score_text"),
+        F.col("travel_time").alias("_time_text"),
     )
-    reason = (F.when(F.col("date").isNull(), F.lit("bad_date"))
-              .when(F.col("jam_score").isNull() | F.col("travel_time_min").isNull(),
-                    F.lit("bad_measure"))
-              .when((F.col("jam_score") <= 0) | (F.col("travel_time_min") <= 0),
-                    F.lit("non_positive")))
-    return parsed.withColumn("reject_reason", reason)
+
+
+def by_route_day(staged: DataFrame) -> DataFrame:
+    """Hash-partition rows with a valid date on (route_id, date).
+
+    This is the one exchange of the cleaning plan.  De-duplication by
+    (route, date, slot), daily counts and the daily summary all reuse it.  A
+    (route, date) group is one day of one route, so even a route holding a
+    third of all rows spreads over as many tasks as it has days.  The
+    measures are parsed after the exchange, in parallel tasks, whatever
+    the layout of the input files.
+    """
+    return staged.filter(F.col("date").isNotNull()).repartition("route_id", "date")
+
+
+def parse_measures(staged: DataFrame) -> DataFrame:
+    """Turn the measure texts into finite doubles (null when not a plain finite number)."""
+    return (staged.withColumn("jam_score", finite_number("_score_text"))
+            .withColumn("travel_time_min", finite_number("_time_text"))
+            .drop("_score_text", "_time_text"))
+
+
+def reject_reason() -> F.Column:
+    """First reason a parsed row is invalid: bad_date, bad_measure, non_positive; null when valid."""
+    return (F.when(F.col("date").isNull(), F.lit("bad_date"))
+            .when(F.col("jam_score").isNull() | F.col("travel_time_min").isNull(),
+                  F.lit("bad_measure"))
+            .when((F.col("jam_score") <= 0) | (F.col("travel_time_min") <= 0),
+                  F.lit("non_positive")))
+
+
+def parse_log(raw: DataFrame) -> DataFrame:
+    """Typed view of every raw row (dated rows partitioned by route and day) with `reject_reason`."""
+    staged = stage_log(raw)
+    undated = (staged.filter(F.col("date").isNull())
+               .select("route_id", "seq", "date", "departure", "logged_day",
+                       F.lit(None).cast("double").alias("jam_score"),
+                       F.lit(None).cast("double").alias("travel_time_min")))
+    dated = parse_measures(by_route_day(staged))
+    return dated.unionByName(undated).withColumn("reject_reason", reject_reason())
 
 
 def valid_rows(raw: DataFrame) -> DataFrame:
     """Parsed rows that pass every check (replays and superseded rows included)."""
-    return parse_log(raw).filter(F.col("reject_reason").isNull()).drop("reject_reason")
+    dated = parse_measures(by_route_day(stage_log(raw)))
+    return dated.filter(reject_reason().isNull())
 
 
 def keep_last(valid: DataFrame) -> DataFrame:
     """Per (route, date, slot), the valid row with the largest seq.
 
-    The input is hash-partitioned on (route_id, date) once; the
-    de-duplication and every later per-day step (daily counts, the daily
-    summary) reuse that partitioning, so the cleaned table costs a single
-    exchange.  Rows with equal seq are replays with equal values, so ties
-    cannot change the result.  A (route, date) group holds at most one day of one route, so
-    even the busiest route spreads over many tasks.
+    Rows with equal seq are replays with equal values, so ties cannot
+    change the result.  max_by keeps fixed-width buffers, so this stays a
+    hash aggregate with map-side combining (no sort).
     """
-    # max_by keeps fixed-width buffers, so this stays a hash aggregate (no sort).
     return (valid.repartition("route_id", "date")
             .groupBy(*KEY).agg(
                 F.max("seq").alias("seq"),
@@ -116,6 +144,16 @@ def clean_observations(raw_log: DataFrame) -> DataFrame:
     `day` is the English weekday of the date, whatever was logged.  Rows of
     routes missing from the routes table stay.
     """
-    clean = keep_last(valid_rows(raw_log))
+    rows = parse_measures(by_route_day(stage_log(raw_log)))
+    # Validity is folded into the aggregate: invalid rows carry a null seq
+    # and are ignored by max and max_by, so no filter runs before the
+    # exchange and an invalid late reading never displaces a valid one.
+    ok = (F.col("jam_score") > 0) & (F.col("travel_time_min") > 0)
+    valid_seq = F.when(ok, F.col("seq"))
+    clean = (rows.groupBy(*KEY).agg(
+        F.max(valid_seq).alias("seq"),
+        F.max_by("jam_score", valid_seq).alias("jam_score"),
+        F.max_by("travel_time_min", valid_seq).alias("travel_time_min"))
+        .filter(F.col("seq").isNotNull()))
     return clean.select("route_id", "date", "departure", "seq",
                         weekday_name("date").alias("day"), "jam_score", "travel_time_min")

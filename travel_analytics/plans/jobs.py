@@ -24,7 +24,7 @@ from travel_analytics.operators import (
     slots,
     statistics,
 )
-from travel_analytics.session import fresh_location
+from travel_analytics.session import fresh_location, materialize
 from travel_analytics.sources.outputs import append_new, write_and_read, write_parquet
 from travel_analytics.sources.tables import read_table
 
@@ -40,8 +40,13 @@ def _clean(spark, base_dir) -> DataFrame:
     return cleaning.clean_observations(_log(spark, base_dir))
 
 
+def _clean_once(spark, base_dir) -> DataFrame:
+    """The clean table computed once, for plans that read it in several branches."""
+    return materialize(_clean(spark, base_dir))
+
+
 def _prepared(spark, base_dir) -> DataFrame:
-    return features.prepare_observations(_clean(spark, base_dir))
+    return features.prepare_observations(_clean_once(spark, base_dir))
 
 
 def _daily(spark, base_dir) -> DataFrame:
@@ -95,7 +100,7 @@ def most_congested_routes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dashboard_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = _clean(spark, base_dir)
+    clean = _clean_once(spark, base_dir)
     return dashboard.dashboard_kpis(features.prepare_observations(clean), clean)
 
 
@@ -104,7 +109,7 @@ def outlier_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def outlier_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = _clean(spark, base_dir)
+    clean = _clean_once(spark, base_dir)
     return dashboard.outlier_timeline(
         daily.daily_summary(clean),
         dashboard.outlier_rows(features.prepare_observations(clean)))
@@ -189,7 +194,7 @@ def approx_route_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_congestion_levels(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.approx_congestion_levels(_clean(spark, base_dir))
+    return features.approx_congestion_levels(_clean_once(spark, base_dir))
 
 
 def score_regression(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -201,11 +206,11 @@ def regression_band(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weekday_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return statistics.weekday_box_stats(_clean(spark, base_dir))
+    return statistics.weekday_box_stats(_clean_once(spark, base_dir))
 
 
 def weekday_fliers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return statistics.weekday_fliers(_clean(spark, base_dir))
+    return statistics.weekday_fliers(_clean_once(spark, base_dir))
 
 
 def weekday_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -257,7 +262,7 @@ def unconfigured_slots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def missing_probes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audit.missing_probes(_clean(spark, base_dir),
+    return audit.missing_probes(_clean_once(spark, base_dir),
                                 read_table(spark, base_dir, "route_slots"))
 
 
@@ -341,7 +346,7 @@ def log_tail(spark: SparkSession, base_dir: str) -> DataFrame:
 def bootstrap_confidence_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     """Poisson-bootstrap bands around each route's score regression and weekday means."""
     from travel_analytics.operators.bootstrap import bootstrap_confidence_bands as bands
-    return bands(_clean(spark, base_dir))
+    return bands(_clean_once(spark, base_dir))
 
 
 def refresh_outputs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -73,3 +73,15 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     if path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Compute a DataFrame once and cut its lineage (reliable checkpoint in the shared folder).
+
+    Used where one expensive intermediate (the cleaned log) feeds several
+    branches of a plan: without it each branch would re-scan and re-shuffle
+    the raw log.  The checkpoint keeps the output partitioning, so later
+    per-(route, date) steps need no new exchange.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -7,7 +7,7 @@ WITH trimmed AS (
 SELECT route_id, departure, enabled,
        CASE WHEN departure IS NULL OR label = '' THEN 'missing'
             WHEN regexp_full_match(label, '[0-9]{1,2}:[0-9]{2}')
-                 AND CAST(split_part(label, ':', 1) AS INTEGER) <= 23
-                 AND CAST(split_part(label, ':', 2) AS INTEGER) <= 59 THEN 'ok'
+                 AND TRY_CAST(split_part(label, ':', 1) AS INTEGER) <= 23
+                 AND TRY_CAST(split_part(label, ':', 2) AS INTEGER) <= 59 THEN 'ok'
             ELSE 'malformed' END AS status
 FROM trimmed

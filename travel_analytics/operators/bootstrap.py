@@ -6,7 +6,8 @@ materialising a resample.  The weight is a deterministic function of
 (seed, seq, b), so results are reproducible and independent of
 partitioning.  Each replicate is reduced to a handful of weighted sums per
 route (or route and weekday) by a partial aggregate, so the replicate
-expansion never crosses a shuffle; only (group, replicate) sums do.
+expansion never crosses a shuffle; only (route, day, replicate) sums do,
+and both targets are derived from those sums.
 """
 
 from __future__ import annotations
@@ -63,11 +64,15 @@ def bootstrap_confidence_bands(clean: DataFrame, replicates: int = DEFAULT_REPLI
     `estimate` is the full-sample value; `lower` and `upper` the 2.5th and
     97.5th percentiles over replicates.
     """
+    # The replicate expansion is reduced once, to weighted sums per route, day
+    # and replicate; the regression and the weekday means both read that small table.
     rep = _replicated(clean, replicates, seed)
     x, y, w = F.col("travel_time_min"), F.col("jam_score"), F.col("w")
-    sums = rep.groupBy("route_id", "replicate").agg(
+    by_day = rep.groupBy("route_id", "day", "replicate").agg(
         F.sum(w).alias("sw"), F.sum(w * x).alias("swx"), F.sum(w * y).alias("swy"),
         F.sum(w * x * x).alias("swxx"), F.sum(w * x * y).alias("swxy"))
+    sums = by_day.groupBy("route_id", "replicate").agg(
+        *[F.sum(c).alias(c) for c in ("sw", "swx", "swy", "swxx", "swxy")])
     sxx = F.col("swxx") - F.col("swx") * F.col("swx") / F.col("sw")
     sxy = F.col("swxy") - F.col("swx") * F.col("swy") / F.col("sw")
     lines = sums.select("route_id", "replicate",
@@ -92,9 +97,8 @@ def bootstrap_confidence_bands(clean: DataFrame, replicates: int = DEFAULT_REPLI
         (F.col("f_intercept") + F.col("f_slope") * F.col("x")).alias("estimate"),
         F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper"), "replicates")
 
-    on_weekdays = rep.filter(F.col("day").isin(list(WEEKDAYS)))
-    means_b = on_weekdays.groupBy("route_id", "day", "replicate").agg(
-        (F.sum(w * x) / F.sum(w)).alias("mean_b"))
+    means_b = by_day.filter(F.col("day").isin(list(WEEKDAYS))).select(
+        "route_id", "day", "replicate", (F.col("swx") / F.col("sw")).alias("mean_b"))
     full_means = clean.filter(F.col("day").isin(list(WEEKDAYS))).groupBy("route_id", "day").agg(
         F.avg("travel_time_min").alias("estimate"))
     means = means_b.groupBy("route_id", "day").agg(

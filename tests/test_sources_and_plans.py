@@ -62,7 +62,9 @@ def test_approximate_quantiles_are_within_rank_tolerance(spark, sf001):
     values = {}
     for r in clean.select("route_id", "travel_time_min").collect():
         values.setdefault(r["route_id"], []).append(r["travel_time_min"])
-    for row in features.approx_route_quantiles(clean).collect():
+    rows = features.approx_route_quantiles(clean).collect()
+    clean.unpersist()
+    for row in rows:
         sorted_vals = sorted(values[row["route_id"]])
         n = len(sorted_vals)
         for q, got in ((0.1, row["p10"]), (0.5, row["p50"]), (0.9, row["p90"])):
@@ -72,11 +74,20 @@ def test_approximate_quantiles_are_within_rank_tolerance(spark, sf001):
             assert got in window, (row["route_id"], q)
 
 
-def test_cleaning_plan_has_one_exchange_and_no_python(spark, sf001):
+def _exchange_inputs(plan):
+    """For each shuffle in a plan's text, the operator directly below it."""
+    lines = plan.splitlines()
+    return [lines[i + 1].strip() for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+
+
+def test_cleaning_plan_combines_before_each_shuffle_and_has_no_python(spark, sf001):
     summary = daily.daily_summary(cleaning.clean_observations(read_table(spark, sf001, "traffic_log")))
     plan = summary._jdf.queryExecution().executedPlan().toString()
-    # The only shuffle is the (route_id, date) repartition; the aggregates reuse it.
-    assert "REPARTITION_BY_COL" in plan and "ENSURE_REQUIREMENTS" not in plan
+    # Raw rows are never shuffled as they are: every exchange sits on a
+    # partial aggregate, so replays collapse inside the map tasks.
+    inputs = _exchange_inputs(plan)
+    assert len(inputs) == 2 and all("partial_" in line for line in inputs), inputs
+    assert "REPARTITION_BY_COL" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 

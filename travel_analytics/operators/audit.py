@@ -19,10 +19,9 @@ def compact_raw_log(raw_log: DataFrame) -> DataFrame:
 
 
 def _valid_distinct(raw_log: DataFrame) -> DataFrame:
-    """Valid parsed rows, one per seq, partitioned by (route, date) for the key windows."""
+    """Valid parsed rows, one per seq (replays collapse in the partial aggregate, map-side)."""
     valid = parse_log(raw_log).filter(F.col("reject_reason").isNull())
-    return (valid.repartition("route_id", "date")
-            .groupBy(*KEY, "seq").agg(F.max("travel_time_min").alias("travel_time_min")))
+    return valid.groupBy(*KEY, "seq").agg(F.max("travel_time_min").alias("travel_time_min"))
 
 
 def superseded_readings(raw_log: DataFrame) -> DataFrame:
@@ -44,14 +43,21 @@ def log_quality_report(raw_log: DataFrame) -> DataFrame:
     """
     parsed = parse_log(raw_log)
     invalid = (parsed.filter(F.col("reject_reason").isNotNull())
-               .select("route_id", F.col("reject_reason").alias("reason")))
-    w = Window.partitionBy(*KEY).orderBy(F.desc("seq"))
-    valid = (parsed.filter(F.col("reject_reason").isNull()).repartition("route_id", "date")
-             .withColumn("_pos", F.row_number().over(w))
-             .select("route_id", F.when(F.col("_pos") == 1, F.lit("kept"))
-                     .otherwise(F.lit("superseded")).alias("reason")))
-    return (invalid.unionByName(valid).groupBy("route_id", "reason")
-            .agg(F.count(F.lit(1)).alias("rows")))
+               .groupBy("route_id", F.col("reject_reason").alias("reason"))
+               .agg(F.count(F.lit(1)).alias("rows")))
+    # Each (route, date, slot) key with valid rows keeps exactly one of them;
+    # the others are superseded.  Counting rows per key is a partial
+    # aggregate, so no key's rows (however many copies) meet in one task.
+    per_key = (parsed.filter(F.col("reject_reason").isNull())
+               .groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")))
+    per_route = per_key.groupBy("route_id").agg(
+        F.count(F.lit(1)).alias("kept"), (F.sum("n") - F.count(F.lit(1))).alias("superseded"))
+    valid = (per_route.select("route_id", F.explode(F.array(
+                F.struct(F.lit("kept").alias("reason"), F.col("kept").alias("rows")),
+                F.struct(F.lit("superseded").alias("reason"), F.col("superseded").alias("rows"))))
+                .alias("r"))
+             .select("route_id", "r.reason", "r.rows").filter(F.col("rows") > 0))
+    return invalid.unionByName(valid)
 
 
 def orphan_log_rows(raw_log: DataFrame, routes: DataFrame) -> DataFrame:

@@ -78,19 +78,6 @@ def stage_log(raw: DataFrame) -> DataFrame:
     )
 
 
-def by_route_day(staged: DataFrame) -> DataFrame:
-    """Hash-partition rows with a valid date on (route_id, date).
-
-    This is the one exchange of the cleaning plan.  De-duplication by
-    (route, date, slot), daily counts and the daily summary all reuse it.  A
-    (route, date) group is one day of one route, so even a route holding a
-    third of all rows spreads over as many tasks as it has days.  The
-    measures are parsed after the exchange, in parallel tasks, whatever
-    the layout of the input files.
-    """
-    return staged.filter(F.col("date").isNotNull()).repartition("route_id", "date")
-
-
 def parse_measures(staged: DataFrame) -> DataFrame:
     """Turn the measure texts into finite doubles (null when not a plain finite number)."""
     return (staged.withColumn("jam_score", finite_number("_score_text"))
@@ -108,20 +95,13 @@ def reject_reason() -> F.Column:
 
 
 def parse_log(raw: DataFrame) -> DataFrame:
-    """Typed view of every raw row (dated rows partitioned by route and day) with `reject_reason`."""
-    staged = stage_log(raw)
-    undated = (staged.filter(F.col("date").isNull())
-               .select("route_id", "seq", "date", "departure", "logged_day",
-                       F.lit(None).cast("double").alias("jam_score"),
-                       F.lit(None).cast("double").alias("travel_time_min")))
-    dated = parse_measures(by_route_day(staged))
-    return dated.unionByName(undated).withColumn("reject_reason", reject_reason())
+    """Typed view of every raw row with `reject_reason`, parsed where it is read (no shuffle)."""
+    return parse_measures(stage_log(raw)).withColumn("reject_reason", reject_reason())
 
 
 def valid_rows(raw: DataFrame) -> DataFrame:
     """Parsed rows that pass every check (replays and superseded rows included)."""
-    dated = parse_measures(by_route_day(stage_log(raw)))
-    return dated.filter(reject_reason().isNull())
+    return parse_log(raw).filter(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def keep_last(valid: DataFrame) -> DataFrame:
@@ -129,9 +109,10 @@ def keep_last(valid: DataFrame) -> DataFrame:
 
     Rows with equal seq are replays with equal values, so ties cannot
     change the result.  max_by keeps fixed-width buffers, so this stays a
-    hash aggregate with map-side combining (no sort).
+    hash aggregate whose partial step runs before the shuffle: replays and
+    superseded readings collapse inside each map task.
     """
-    return (valid.repartition("route_id", "date")
+    return (valid
             .groupBy(*KEY).agg(
                 F.max("seq").alias("seq"),
                 F.max_by("jam_score", "seq").alias("jam_score"),
@@ -144,10 +125,13 @@ def clean_observations(raw_log: DataFrame) -> DataFrame:
     `day` is the English weekday of the date, whatever was logged.  Rows of
     routes missing from the routes table stay.
     """
-    rows = parse_measures(by_route_day(stage_log(raw_log)))
+    rows = parse_measures(stage_log(raw_log)).filter(F.col("date").isNotNull())
     # Validity is folded into the aggregate: invalid rows carry a null seq
-    # and are ignored by max and max_by, so no filter runs before the
-    # exchange and an invalid late reading never displaces a valid one.
+    # and are ignored by max and max_by, so an invalid late reading never
+    # displaces a valid one.  The aggregate is partial before its shuffle:
+    # each map task collapses its replays and superseded readings, so even a
+    # group of copies holding a large share of the log crosses the network
+    # as one row per task.
     ok = (F.col("jam_score") > 0) & (F.col("travel_time_min") > 0)
     valid_seq = F.when(ok, F.col("seq"))
     clean = (rows.groupBy(*KEY).agg(

@@ -106,7 +106,6 @@ def request_status(responses: DataFrame) -> DataFrame:
     replies = (responses.filter(~is_blank("departure"))
                .select("route_id", "date", strip_ws("departure").alias("departure"),
                        "seq", "fetched_at", duration_seconds("body").alias("duration_s"))
-               .repartition("route_id", "date")
                .groupBy(*REQUEST, "seq")
                .agg(F.max("fetched_at").alias("fetched_at"),
                     F.max("duration_s").alias("duration_s")))

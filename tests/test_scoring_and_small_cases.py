@@ -208,3 +208,20 @@ def test_previous_seq_does_not_depend_on_bucket_width(spark):
         got = {r["seq"]: r["prev_seq"] for r in
                digests.previous_seq(log.select("route_id", "seq"), width).collect()}
         assert got == {s: (s - 1 if s > 1 else None) for s in range(1, 41)}
+
+
+def test_baseline_drift_by_month(spark):
+    clean = spark.createDataFrame(
+        [(1, dt.date(2025, 3, 3), 8.0, 100.0), (1, dt.date(2025, 3, 4), 9.0, 100.0),
+         (1, dt.date(2025, 3, 5), 20.0, 50.0), (1, dt.date(2025, 4, 1), 25.0, 40.0),
+         (2, dt.date(2025, 3, 3), 7.0, 100.0)],
+        "route_id bigint, date date, travel_time_min double, jam_score double")
+    routes = spark.createDataFrame([(1, 10.0)], "route_id bigint, baseline_min double")
+    got = rows_by(audit.baseline_drift(clean, routes), "route_id", "month")
+    march = got[(1, 3)]
+    assert (march["probes"], march["free_flow_probes"]) == (3, 2)
+    assert march["free_flow_share"] == pytest.approx(2 / 3)
+    assert march["median_free_flow_min"] == 8.5 and march["drift_min"] == -1.5
+    assert got[(1, 4)]["median_free_flow_min"] is None and got[(1, 4)]["drift_min"] is None
+    # A route missing from the routes table is measured against the default baseline.
+    assert got[(2, 3)]["baseline_min"] == 9.0 and got[(2, 3)]["drift_min"] == -2.0

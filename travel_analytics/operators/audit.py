@@ -106,6 +106,34 @@ def missing_probes(clean: DataFrame, route_slots: DataFrame) -> DataFrame:
     return expected.join(clean.select(*KEY), list(KEY), "left_anti").select(*KEY)
 
 
+def baseline_drift(clean: DataFrame, routes: DataFrame,
+                   default_baseline: float = DEFAULT_BASELINE_MIN) -> DataFrame:
+    """Per route and calendar month: the free-flowing probes against the route's baseline.
+
+    A probe scores 100 when its travel time is at or under the configured
+    free-flow `baseline_min`, so the score cannot see congestion below a
+    baseline set too high.  `median_free_flow_min` is the exact median travel
+    time of the month's score-100 probes (null without any) and `drift_min`
+    its distance from the baseline: a large negative drift, or a free-flow
+    share near one, flags a stale baseline.  The month is aggregated first
+    (partial aggregates before the shuffle); only one row per route and
+    month meets the routes table.
+    """
+    free = F.col("jam_score") >= 100
+    stats = clean.groupBy("route_id", F.year("date").alias("year"),
+                          F.month("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("probes"),
+        F.count_if(free).alias("free_flow_probes"),
+        F.percentile(F.when(free, F.col("travel_time_min")), 0.5).alias("median_free_flow_min"))
+    baseline = F.coalesce(F.col("_baseline"), F.lit(default_baseline))
+    return (stats.join(routes.select("route_id", F.col("baseline_min").alias("_baseline")),
+                       "route_id", "left")
+            .select("route_id", "year", "month", "probes", "free_flow_probes",
+                    (F.col("free_flow_probes") / F.col("probes")).alias("free_flow_share"),
+                    "median_free_flow_min", baseline.alias("baseline_min"),
+                    (F.col("median_free_flow_min") - baseline).alias("drift_min")))
+
+
 def score_consistency_check(clean: DataFrame, routes: DataFrame,
                             default_baseline: float = DEFAULT_BASELINE_MIN,
                             tolerance: float = 0.5) -> DataFrame:

@@ -252,6 +252,11 @@ def score_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
                                          read_table(spark, base_dir, "routes"))
 
 
+def baseline_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Free-flowing probes per route and month against the configured baseline."""
+    return audit.baseline_drift(_clean(spark, base_dir), read_table(spark, base_dir, "routes"))
+
+
 def validate_slot_config(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.validate_slot_config(read_table(spark, base_dir, "route_slots"))
 

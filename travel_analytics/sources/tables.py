@@ -34,6 +34,8 @@ def scan_raw_log_csv(spark: SparkSession, path: str) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"), F.min("_row_id").alias("_first_id"))
     in_order = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(in_order), F.lit(0)))
+    # The split table has one row per input split, no more rows than the scan has
+    # tasks (a list the driver already holds), so broadcasting it is bounded.
     numbered = df.join(F.broadcast(splits.select("_file", "_block", "_offset", "_first_id")),
                        ["_file", "_block"])
     return (numbered

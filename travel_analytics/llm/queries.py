@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from travel_analytics.llm import languages, licenses, phrases, quality, secrets, warc
+from travel_analytics.llm import (fluency, languages, licenses, phrases, quality, secrets, similarity,
+                                  vectors, warc)
 from travel_analytics.llm.storage import stored
 from travel_analytics.sources.tables import read_table
 
@@ -68,3 +69,20 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their five-word runs."""
+    return similarity.near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links between vectors of one label with a cosine of at least 0.98, and their groups."""
+    return vectors.near_duplicate_vectors(read_table(spark, sf_dir, "embeddings")).withColumn(
+        "kept", F.col("vec_id") == F.col("component_id"))
+
+
+def fluency_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is under the n-gram counts of the rest of the corpus."""
+    return fluency.score_fluency(read_table(spark, sf_dir, "documents")).withColumn(
+        "mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))

@@ -40,7 +40,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(_LOWER.astype(np.uint64) + np.uint64(1))
+# What each byte adds to a hash, with A-Z like a-z and with every byte told apart.
+_ANY_CASE = mix(_LOWER.astype(np.uint64) + np.uint64(1))
+EXACT_CASE = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 @lru_cache(maxsize=2)
@@ -99,12 +101,13 @@ def runs(data: np.ndarray, bounds: np.ndarray, member: np.ndarray) -> tuple[np.n
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
-def run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The hash of each run of bytes, A-Z lower-cased."""
+def run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray,
+               values: np.ndarray = _ANY_CASE) -> np.ndarray:
+    """The hash of each run of bytes, A-Z lower-cased unless `values` is EXACT_CASE."""
     n = len(data)
     power, inverse = _powers(max(10, int(n).bit_length()))
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * power[:n], out=total[1:])
+    np.cumsum(values[data] * power[:n], out=total[1:])
     return mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 

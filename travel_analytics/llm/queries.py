@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travel_analytics.llm import (fluency, languages, licenses, phrases, quality, secrets, similarity,
-                                  vectors, warc)
+                                  tokens, vectors, warc)
 from travel_analytics.llm.storage import stored
 from travel_analytics.sources.tables import read_table
 
@@ -86,3 +88,16 @@ def fluency_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely every document is under the n-gram counts of the rest of the corpus."""
     return fluency.score_fluency(read_table(spark, sf_dir, "documents")).withColumn(
         "mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
+
+
+def token_digests(spark: SparkSession, sf_dir: str, ranks: str | None = None) -> DataFrame:
+    """Every document as tokens: their number, and digests of the ids and of the decoded text.
+
+    `ranks` is the address of a rank file, by default that of the folder TOKENIZER_DIR.
+    """
+    table = tokens.load_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = tokens.encode_documents(read_table(spark, sf_dir, "documents"), table)
+    return encoded.select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(tokens.decode(F.col("tokens"), table), 256).alias("decoded_sha256"))

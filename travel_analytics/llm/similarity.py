@@ -39,6 +39,9 @@ PERCENT = 75
 # Smallest shingles under which a document is posted, and lists it may leave out.
 POSTED, SKIPPED = 48, 6
 
+# Of their smallest shingles, two similar sets share so many at least.
+SHARED = 13
+
 # Documents of a family that one task compares with each other.
 PART_DOCUMENTS = 2000
 
@@ -105,7 +108,7 @@ def profiles(documents: DataFrame) -> DataFrame:
 
 
 def families(representatives: DataFrame) -> DataFrame:
-    """node and component of all representatives that share a posting list they both keep.
+    """doc_id, family and its number of members, for all that share a posting list they both keep.
 
     A list is never gathered: its first member stands for it, and the others are
     linked to that one.
@@ -120,7 +123,26 @@ def families(representatives: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list(F.struct("length", "head")), asc=False).alias("lists"))
             .select("doc_id", F.explode(F.array_distinct(F.slice(
                 "lists.head", spare + 1, F.lit(POSTED)))).alias("head")))
-    return components(kept.select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
+    links = stored(kept.select(F.col("doc_id").alias("a"), F.col("head").alias("b")), "posting-links")
+    family = _sized(components(links))
+    if family.where(F.col("members") > PART_DOCUMENTS).isEmpty():
+        return family
+    # Passages that many documents share can chain unlike documents into one large family.  Its
+    # links are checked by the shingles that both ends are posted under; similar sets pass.
+    large = family.where(F.col("members") > PART_DOCUMENTS).select(F.col("doc_id").alias("a"))
+    ends = representatives.select("doc_id", "smallest")
+    need = F.least(F.lit(SHARED), F.ceil(F.least(F.size("smallest"), F.size("other")) * PERCENT / 100))
+    alike = (links.where("a != b").join(large, "a").join(ends.withColumnRenamed("doc_id", "a"), "a")
+             .join(ends.select(F.col("doc_id").alias("b"), F.col("smallest").alias("other")), "b")
+             .where(F.size(F.array_intersect("smallest", "other")) >= need).select("a", "b"))
+    return family.where(F.col("members") <= PART_DOCUMENTS).union(_sized(components(alike)))
+
+
+def _sized(found: DataFrame) -> DataFrame:
+    """doc_id, family and members, the size of the family."""
+    found = stored(found, "families")
+    return stored(found.join(found.groupBy("component").agg(F.count(F.lit(1)).alias("members")), "component")
+                  .select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "members"), "members")
 
 
 def search(keys: np.ndarray, begins: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -217,10 +239,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     representatives = stored(
         all_profiles.where("n_shingles > 0").groupBy(*sets)
         .agg(F.min_by("smallest", "doc_id").alias("smallest"), F.min("doc_id").alias("doc_id")), "representatives")
-    family = stored(families(representatives), "families")
-    members = family.join(family.groupBy("component").agg(F.count(F.lit(1)).alias("members")), "component")
-    members = stored(members.select(F.col("node").alias("doc_id"), F.col("component").alias("family"),
-                                    "members"), "members")
+    members = stored(families(representatives), "family-members")
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
     links = _linked(texts.where(F.col("members") <= PART_DOCUMENTS)
                     .select(F.col("family").alias("part"), "doc_id", "text", F.lit(True).alias("asked")))

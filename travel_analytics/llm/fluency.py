@@ -70,15 +70,16 @@ def _inside(first: np.ndarray, n: int) -> np.ndarray:
     return place >= n - 1
 
 
-def _distinct(orders: list[np.ndarray], first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.concatenate([orders[0], *[k[_inside(first, n)] for n, k in enumerate(orders) if n]])
-    return np.unique(keys, return_counts=True)
+def _joined(orders: list[np.ndarray], first: np.ndarray) -> np.ndarray:
+    """All n-gram keys of the chunk; the one of order 0, equal for all words, stands there once."""
+    return np.concatenate([orders[0][:1], *[k[_inside(first, n)] for n, k in enumerate(orders) if n]])
 
 
 def _list(table: pa.Table, bits: int) -> pa.Table:
     """One row a partition: the chunk's distinct n-grams there and their counts."""
     _, orders, first = _ngrams(table, bits)
-    keys, counts = _distinct(orders, first)
+    keys, counts = np.unique(_joined(orders, first), return_counts=True)
+    counts[np.searchsorted(keys, orders[0][:1])] = first[-1]
     shift = np.uint64(8 * KEY_BYTES)
     bounds = np.searchsorted(keys, np.arange((1 << bits) + 1, dtype=np.uint64) << shift)
     low = keys & np.uint64((1 << 8 * KEY_BYTES) - 1)
@@ -109,10 +110,15 @@ def _score(documents: pa.Table, counted: pa.Table, bits: int) -> pa.Table:
     _, orders, first = _ngrams(documents, bits)
     total = np.zeros(int(first[-1]))
     if len(total):
-        keys, _ = _distinct(orders, first)
-        counts = np.concatenate([_unpacked(c.as_py(), 6) for c in counted["counts"]]).astype(np.float64)
-        of = [np.where(_inside(first, max(n, 1)), counts[np.minimum(np.searchsorted(keys, k), len(keys) - 1)], 0)
-              for n, k in enumerate(orders)]
+        _, place = np.unique(_joined(orders, first), return_inverse=True)
+        counts = np.concatenate([_unpacked(c.as_py(), 6) for c in counted["counts"]]).astype(np.float64)[place]
+        # What the other half counts for the n-gram that ends at each word, by order.
+        of, at = [np.full(len(total), counts[0])], 1
+        for n in range(1, ORDER + 1):
+            inside, own = _inside(first, n), np.zeros(len(total))
+            own[inside] = counts[at:at + inside.sum()]
+            at += int(inside.sum())
+            of.append(own)
         # Words that the other half never has count as half a word.
         size = np.maximum(of[0], 1)
         total = np.log(np.maximum(of[1], 0.5) / size)

@@ -50,7 +50,9 @@ def _counts(tokens: list[bytes]) -> np.ndarray:
 def train(random: list[bytes], ordinary: np.ndarray) -> np.ndarray:
     """The log-likelihood ratio of each pair of characters, from random strings and word counts."""
     def likelihood(counts: np.ndarray) -> np.ndarray:
-        counts = counts + 0.5
+        # After a character that is rare in the samples, the next one is as likely as anywhere.
+        single = counts.sum(axis=0) + 0.5
+        counts = counts + 5 * single / single.sum()
         return np.log(counts / counts.sum(axis=1, keepdims=True))
     return likelihood(_counts(random)) - likelihood(ordinary)
 

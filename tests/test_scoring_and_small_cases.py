@@ -225,3 +225,24 @@ def test_baseline_drift_by_month(spark):
     assert got[(1, 4)]["median_free_flow_min"] is None and got[(1, 4)]["drift_min"] is None
     # A route missing from the routes table is measured against the default baseline.
     assert got[(2, 3)]["baseline_min"] == 9.0 and got[(2, 3)]["drift_min"] == -2.0
+
+
+def test_one_very_large_reading_leaves_the_reports_running(spark):
+    log = raw_log(spark, [("2024-12-30", "Monday", "08:30", "45", "1e30"), ("2024-12-30", "Monday", "08:40", "50", "10.25"),
+                          ("2024-12-31", "Tuesday", "08:30", "50", "20.5")])
+    clean = cleaning.clean_observations(log)
+    days = {str(r.date): r for r in daily.daily_summary(clean).collect()}
+    assert days["2024-12-30"].avg_travel_time_min == pytest.approx(5e29)
+    assert days["2024-12-30"].max_travel_time_min == 1e30 and days["2024-12-31"].avg_travel_time_min == 20.5
+    assert features.prepare_observations(clean).count() == 3
+    assert dashboard.zero_filled_means(log).first().avg_travel_time_min == pytest.approx(1e30 / 3)
+
+
+def test_replies_with_repeated_keys_are_read_and_cut_ones_are_not(spark):
+    from travel_analytics.functions.probes import duration_seconds, is_json_object
+    good = '{"rows":[{"elements":[{"duration_in_traffic":{"value":745}}]}],"status":"OK"'
+    bodies = [good + "}", good + ',"status":"OK"}', good + ',"status":"OK"', good + ',"status":"OK"} more', "[1]", None]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "n int, body string").orderBy("n").select(
+        is_json_object("body").alias("ok"), duration_seconds("body").alias("s")).collect()
+    assert [r.ok for r in rows] == [True, True, False, False, False, False]
+    assert [r.s for r in rows] == [745, 745, None, None, None, None]

@@ -41,8 +41,11 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday")
 # Time zone of the original route.
 DEFAULT_TZ = "America/New_York"
 
-# Scale used for exact (fixed-point) means: enough digits for any logged value.
+# Scale used for exact (fixed-point) means of values that can have a fraction.
 EXACT_DECIMAL = "decimal(38,12)"
 
+# Doubles from here on have no fraction, so they are added as they are.
+WHOLE_DOUBLES = float(2 ** 53)
+
 # Cut points and fences are snapped to this many decimals before comparing.
 THRESHOLD_DECIMALS = 9

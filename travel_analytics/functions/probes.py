@@ -15,12 +15,25 @@ def is_json_object(body: Column | str) -> Column:
     """True when the body parses as JSON and is an object."""
     body = col_of(body)
     return (F.coalesce(strip_ws(body).startswith("{"), F.lit(False))
-            & F.try_parse_json(body).isNotNull())
+            & (F.try_parse_json(body).isNotNull() | _whole_with_repeated_keys(body)))
+
+
+def _whole_with_repeated_keys(body: Column) -> Column:
+    """True for complete JSON that the strict parser refuses because an object repeats a key.
+
+    As the only value of another object, text that is cut off or goes on after its end fails.
+    """
+    fields = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), "map<string,string>")
+    return F.coalesce(F.size(fields) == 1, F.lit(False))
 
 
 def duration_seconds(body: Column | str) -> Column:
     """In-traffic seconds as an integer, null when the body is not JSON or lacks the value."""
-    return F.try_variant_get(F.try_parse_json(col_of(body)), DURATION_PATH, "bigint")
+    body = col_of(body)
+    strict = F.try_parse_json(body)
+    repeated = F.when(strict.isNull() & _whole_with_repeated_keys(body),
+                      F.get_json_object(body, DURATION_PATH).try_cast("bigint"))
+    return F.coalesce(F.try_variant_get(strict, DURATION_PATH, "bigint"), repeated)
 
 
 def congestion_score(minutes: Column | str, baseline: Column | str) -> Column:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from travel_analytics.config import EXACT_DECIMAL, THRESHOLD_DECIMALS
+from travel_analytics.config import EXACT_DECIMAL, THRESHOLD_DECIMALS, WHOLE_DOUBLES
 
 # White space trimmed from labels and measures: space, tab, line breaks,
 # vertical tab, form feed and the no-break space.
@@ -42,18 +42,41 @@ def finite_number(c: Column | str) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
-def exact(c: Column | str) -> Column:
-    """A double as its shortest decimal text, for exact sums and means."""
-    return col_of(c).cast(EXACT_DECIMAL)
+def _exact(c: Column) -> Column:
+    """A double as its shortest decimal text; null from WHOLE_DOUBLES on."""
+    return F.when(F.abs(c) < WHOLE_DOUBLES, c).try_cast(EXACT_DECIMAL)
 
 
-def exact_mean(c: Column | str) -> Column:
-    """Aggregate: the exact (fixed-point) mean of a double column."""
-    return F.avg(exact(c))
+def exact_sum(c: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate: the sum of a double column, exact where its values can have a fraction."""
+    value = col_of(c)
+    small, large = F.sum(_exact(value)), F.sum(F.when(F.abs(value) >= WHOLE_DOUBLES, value))
+    if over is not None:
+        small, large = small.over(over), large.over(over)
+    small = small.cast("double")
+    return F.when(large.isNull(), small).otherwise(large + F.coalesce(small, F.lit(0.0)))
+
+
+def exact_mean(c: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate: the mean of a double column, from its exact sum."""
+    count = F.count(col_of(c))
+    return exact_ratio(exact_sum(c, over), count if over is None else count.over(over))
+
+
+def exact_ratio(total: Column, count: Column) -> Column:
+    """An exact sum divided once by a count."""
+    exact = (_exact(total) / F.nullif(count, F.lit(0)).cast("decimal(20,0)")).cast("double")
+    return F.coalesce(exact, total / F.nullif(count, F.lit(0)))
+
+
+def exact_difference(a: Column | str, b: Column | str) -> Column:
+    """a - b, without floating-point noise where the values can have a fraction."""
+    a, b = col_of(a), col_of(b)
+    return F.coalesce((_exact(a) - _exact(b)).cast("double"), a - b)
 
 
 def round_even(c: Column | str, digits: int) -> Column:
-    """Exact half-to-even rounding of a decimal (such as an exact mean) to a double."""
+    """Half-to-even rounding of the decimal text of a value, such as an exact mean."""
     return F.bround(col_of(c), digits).cast("double")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from travel_analytics.config import DEFAULT_BASELINE_MIN
 from travel_analytics.functions.slots import slot_is_valid, slot_status
-from travel_analytics.functions.values import exact, round_even_double, strip_ws
+from travel_analytics.functions.values import exact_difference, round_even_double, strip_ws
 from travel_analytics.operators.cleaning import KEY, missing_log_columns, parse_log
 
 RAW_COLUMNS = ("seq", "route_id", "date", "day", "departure", "jam_score", "travel_time")
@@ -145,7 +145,7 @@ def score_consistency_check(clean: DataFrame, routes: DataFrame,
         F.least(baseline / F.col("travel_time_min") * 100, F.lit(100.0)), 1)
     scored = rows.select(*KEY, "travel_time_min", "jam_score",
                          baseline.alias("baseline_min"), expected.alias("expected_score"))
-    gap = F.abs(exact("jam_score") - exact("expected_score"))
+    gap = F.abs(exact_difference("jam_score", "expected_score"))
     return scored.filter(gap > F.lit(tolerance))
 
 

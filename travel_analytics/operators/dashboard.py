@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from travel_analytics.config import ROLLING_ROWS
-from travel_analytics.functions.values import exact, exact_mean, finite_number, round_even
+from travel_analytics.functions.values import exact_mean, finite_number, round_even
 from travel_analytics.operators.slots import best_slot
 
 
@@ -55,8 +55,7 @@ def rolling_trend(daily: DataFrame, rows: int = ROLLING_ROWS) -> DataFrame:
     w = Window.partitionBy("route_id").orderBy("date").rowsBetween(-(rows - 1), 0)
     return daily.select(
         "route_id", "date", "avg_travel_time_min",
-        F.avg(exact("avg_travel_time_min")).over(w).cast("double")
-        .alias("rolling_avg_travel_time_min"))
+        exact_mean("avg_travel_time_min", w).alias("rolling_avg_travel_time_min"))
 
 
 def zero_filled_means(raw_log: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from travel_analytics.functions.calendar import date_text, weekday_name
 from travel_analytics.functions.probes import congestion_score, duration_seconds, is_json_object
 from travel_analytics.functions.slots import local_epoch, slot_is_valid
 from travel_analytics.functions.values import (
-    exact,
+    exact_difference,
     is_blank,
     round_even,
     round_even_double,
@@ -166,6 +166,6 @@ def log_probe_reconciliation(latest: DataFrame, clean: DataFrame) -> DataFrame:
     logged = clean.select(*REQUEST, F.col("seq").alias("log_seq"),
                           F.col("travel_time_min").alias("log_min"))
     both = probe.join(logged, list(REQUEST))
-    diff = round_even(exact("log_min") - exact("probe_min"), 2)
+    diff = round_even(exact_difference("log_min", "probe_min"), 2)
     return both.select(*REQUEST, "probe_seq", "log_seq", "probe_min", "log_min",
                        diff.alias("diff_min"), (diff == 0).alias("matches"))

@@ -10,19 +10,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from travel_analytics.config import EXPECTED_SLOTS_PER_DAY
-from travel_analytics.functions.values import exact, exact_mean, round_even
+from travel_analytics.functions.values import (exact_difference, exact_mean, exact_ratio, exact_sum,
+                                               round_even)
 
 
 def _day_sums(clean: DataFrame) -> DataFrame:
     """Per route and date: rows and exact sums of both measures."""
     return clean.groupBy("route_id", "date").agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum(exact("travel_time_min")).alias("_sum_t"),
-        F.sum(exact("jam_score")).alias("_sum_s"))
-
-
-def _ratio(total, count):
-    return total / count.cast("decimal(20,0)")
+        exact_sum("travel_time_min").alias("_sum_t"),
+        exact_sum("jam_score").alias("_sum_s"))
 
 
 def monthly_route_summary(clean: DataFrame, expected: int = EXPECTED_SLOTS_PER_DAY) -> DataFrame:
@@ -33,12 +30,12 @@ def monthly_route_summary(clean: DataFrame, expected: int = EXPECTED_SLOTS_PER_D
         F.count(F.lit(1)).alias("days"),
         F.count_if(F.col("records") == expected).alias("complete_days"),
         F.sum("records").alias("records"),
-        F.sum("_sum_t").alias("_sum_t"), F.sum("_sum_s").alias("_sum_s"))
+        exact_sum("_sum_t").alias("_sum_t"), exact_sum("_sum_s").alias("_sum_s"))
     return monthly.select(
         "route_id", F.col("year").cast("int"), F.col("month").cast("int"),
         "days", "complete_days", "records",
-        round_even(_ratio(F.col("_sum_t"), F.col("records")), 2).alias("avg_travel_time_min"),
-        round_even(_ratio(F.col("_sum_s"), F.col("records")), 2).alias("avg_jam_score"))
+        round_even(exact_ratio(F.col("_sum_t"), F.col("records")), 2).alias("avg_travel_time_min"),
+        round_even(exact_ratio(F.col("_sum_s"), F.col("records")), 2).alias("avg_jam_score"))
 
 
 def weekly_route_summary(daily: DataFrame) -> DataFrame:
@@ -81,31 +78,31 @@ def network_daily_summary(clean: DataFrame, expected: int = EXPECTED_SLOTS_PER_D
         F.count(F.lit(1)).alias("routes"),
         F.count_if(F.col("records") == expected).alias("complete_routes"),
         F.sum("records").alias("records"),
-        F.sum("_sum_s").alias("_sum_s"))
+        exact_sum("_sum_s").alias("_sum_s"))
     return net.select("date", "routes", "complete_routes", "records",
-                      round_even(_ratio(F.col("_sum_s"), F.col("records")), 2).alias("avg_jam_score"))
+                      round_even(exact_ratio(F.col("_sum_s"), F.col("records")), 2).alias("avg_jam_score"))
 
 
 def year_over_year_monthly(clean: DataFrame, first_year: int = 2024,
                            second_year: int = 2025) -> DataFrame:
     """Per route and month seen in both years: rows and rounded exact means per year, and the change."""
     year = F.year("date")
-    t = exact("travel_time_min")
+    t = F.col("travel_time_min")
     per_month = clean.groupBy("route_id", F.month("date").cast("int").alias("month")).agg(
         F.count_if(year == first_year).alias("records_a"),
         F.count_if(year == second_year).alias("records_b"),
-        F.sum(F.when(year == first_year, t)).alias("_sum_a"),
-        F.sum(F.when(year == second_year, t)).alias("_sum_b"))
+        exact_sum(F.when(year == first_year, t)).alias("_sum_a"),
+        exact_sum(F.when(year == second_year, t)).alias("_sum_b"))
     both = per_month.filter((F.col("records_a") > 0) & (F.col("records_b") > 0))
-    avg_a = F.bround(_ratio(F.col("_sum_a"), F.col("records_a")), 2)
-    avg_b = F.bround(_ratio(F.col("_sum_b"), F.col("records_b")), 2)
+    avg_a = F.bround(exact_ratio(F.col("_sum_a"), F.col("records_a")), 2)
+    avg_b = F.bround(exact_ratio(F.col("_sum_b"), F.col("records_b")), 2)
     return both.select(
         "route_id", "month",
         F.col("records_a").alias(f"records_{first_year}"),
         F.col("records_b").alias(f"records_{second_year}"),
         avg_a.cast("double").alias(f"avg_{first_year}"),
         avg_b.cast("double").alias(f"avg_{second_year}"),
-        round_even(avg_b - avg_a, 2).alias("change"))
+        round_even(exact_difference(avg_b, avg_a), 2).alias("change"))
 
 
 def congestion_mix(prepared: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,11 +67,8 @@ def output_root(spark: SparkSession) -> str:
 
 
 def fresh_location(spark: SparkSession, name: str) -> str:
-    """A new, unused folder for one run of a job."""
-    path = f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new folder for one run of a job; its first write makes the folder."""
+    return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df):

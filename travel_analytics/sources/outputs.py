@@ -52,6 +52,7 @@ def append_new(df: DataFrame, path: str, key: str = "seq") -> None:
     """
     spark = df.sparkSession
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(key)
+        # With the schema given, a folder that an interrupted first write left empty is readable.
+        stored = spark.read.schema(df.schema).parquet(path).select(key)
         df = df.join(stored, key, "left_anti")
     df.write.mode("append").parquet(path)

@@ -23,7 +23,7 @@ DIMENSIONS = 1 << 16
 
 # The model learns from so many documents of each language at most; the n-gram
 # frequencies come from all of them.
-SAMPLE_PER_LANGUAGE = 1000
+SAMPLE_PER_LANGUAGE = 600
 
 # Added to the length of each text, so that short ones are told apart with less certainty.
 SMOOTHING = 40
@@ -100,10 +100,9 @@ def rarity(documents: DataFrame) -> np.ndarray:
 
     rows = (documents.select(F.lower("text").alias("text"))
             .mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-            .collect())  # one row a bucket
+            .toArrow())  # one row a bucket
     n = np.zeros(DIMENSIONS + 1)
-    for r in rows:
-        n[r.bucket] = r.n
+    n[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
     return np.log((1 + n[-1]) / (1 + n[:-1])) + 1
 
 

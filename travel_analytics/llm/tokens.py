@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from travel_analytics.llm import text as words_of
 
 # The rank map is an array of small maps; a piece's checksum says which one it is in.
-MAPS = 1 << 15
+MAPS = 1 << 14
 
 # Bytes of text whose distinct words are encoded together.
 SLICE_BYTES = 6 << 20
@@ -106,24 +106,28 @@ def _rank_maps(ranks: dict[bytes, int]) -> Column:
     return F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>")
 
 
+def _with_value(value: Column, use) -> Column:
+    """Compute `value` once and use it several times."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def encode_word(word: Column, ranks: dict[bytes, int]) -> Column:
     """The ids of a word given as hexadecimal digits (an array of integers)."""
-    maps = _rank_maps(ranks)
+    # The plan holds the rank map once, however often the fold looks at it.
+    return _with_value(_rank_maps(ranks), lambda maps: _merged_word(word, maps))
 
+
+def _merged_word(word: Column, maps: Column) -> Column:
     def rank(piece: Column) -> Column:
         return F.get(maps, (F.crc32(piece.cast("binary")) % MAPS).cast("int"))[piece]
 
-    def with_value(value: Column, use) -> Column:
-        """Compute `value` once and use it several times."""
-        return F.get(F.transform(F.array(value), use), F.lit(0))
-
     size = (F.length(word) / 2).cast("int")
     nothing = F.lit(None).cast("string")
     # The bytes with a null in front, and the rank of each with the one behind it; so every
     # pair that is joined has a place before it, and pairs with a null have no rank.
     letters = F.concat(F.array(nothing), F.transform(
         F.sequence(F.lit(0), size - 1), lambda i: F.substring(word, 2 * i + 1, F.lit(2))))
-    start = with_value(letters, lambda p: F.struct(p.alias("pieces"), F.transform(
+    start = _with_value(letters, lambda p: F.struct(p.alias("pieces"), F.transform(
         p, lambda piece, i: rank(F.concat(piece, F.get(p, i + 1)))).alias("ranks")))
 
     def join(state: Column, at: Column, piece: Column) -> Column:
@@ -140,13 +144,13 @@ def encode_word(word: Column, ranks: dict[bytes, int]) -> Column:
     def step(state: Column, _: Column) -> Column:
         lowest = F.array_min(F.transform(state["ranks"], lambda r, i: F.when(
             r.isNotNull(), F.struct(r.alias("rank"), (i + 1).alias("at")))))["at"]
-        return with_value(lowest, lambda at: F.when(at.isNull(), state).otherwise(with_value(
+        return _with_value(lowest, lambda at: F.when(at.isNull(), state).otherwise(_with_value(
             F.concat(F.get(state["pieces"], at - 1), F.get(state["pieces"], at)),
             lambda piece: join(state, at, piece))))
 
     merged = F.aggregate(F.sequence(F.lit(2), F.greatest(size, F.lit(2))), start, step,
                          lambda state: F.transform(F.slice(state["pieces"], F.lit(2), size), rank))
-    return with_value(rank(word), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(merged))
+    return _with_value(rank(word), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(merged))
 
 
 def _word_table(part: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes], np.ndarray]:

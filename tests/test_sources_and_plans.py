@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import raw_log
 from travel_analytics.operators import cleaning, daily, features
 from travel_analytics.plans import jobs, refresh
-from travel_analytics.sources.outputs import table_complete
+from travel_analytics.sources.outputs import list_folders, table_complete
 from travel_analytics.sources.tables import read_table, scan_raw_log_csv
 
 
@@ -39,7 +39,8 @@ def test_refresh_rebuilds_both_and_reuses(spark, sf0001, scratch_dir):
     assert dict(daily_back.dtypes)["date"] == "date"
     assert sorted(map(tuple, daily_back.collect())) == \
         sorted(map(tuple, daily.daily_summary(clean).collect()))
-    assert table_complete(spark, f"{scratch_dir}/prepared")
+    (pair,) = list_folders(spark, f"{scratch_dir}/build-*")
+    assert table_complete(spark, f"{pair}/prepared")
 
 
 def test_refresh_with_one_output_missing_rebuilds(spark, sf0001, scratch_dir):
@@ -48,7 +49,8 @@ def test_refresh_with_one_output_missing_rebuilds(spark, sf0001, scratch_dir):
     refresh.refresh_outputs(spark, small, scratch_dir).collect()
     # A daily table alone (say, from an interrupted run) is not reused.
     other = os.path.join(scratch_dir, "alone")
-    daily.daily_summary(cleaning.clean_observations(small)).write.csv(f"{other}/daily", header=True)
+    daily.daily_summary(cleaning.clean_observations(small)).write.csv(
+        f"{other}/build-0/daily", header=True)
     counts = {r["output"]: r["row_count"] for r in refresh.refresh_outputs(spark, log, other).collect()}
     assert counts["daily"] > 0 and counts["prepared"] > 0
 

@@ -4,6 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from travel_analytics.operators import cleaning, daily, digests, probes
 from travel_analytics.plans import daily_merge
@@ -80,8 +81,41 @@ def test_merge_is_idempotent_and_equals_rebuild(spark, sf0001, scratch_dir, cut)
     old, new = log.filter(log.seq < pivot), log.filter(log.seq >= pivot)
     table, store = f"{scratch_dir}/daily", f"{scratch_dir}/store"
     daily_merge.initialise(old, table, store)
-    daily_merge.merge_new_rows(new, table, store, f"{scratch_dir}/stage-1")
+    daily_merge.merge_new_rows(new, table, store)
     once = _rows(daily_merge.read_daily(spark, table))
-    daily_merge.merge_new_rows(new, table, store, f"{scratch_dir}/stage-2")
+    daily_merge.merge_new_rows(new, table, store)
     assert _rows(daily_merge.read_daily(spark, table)) == once
     assert once == _rows(daily.daily_summary(cleaning.clean_observations(log)))
+
+
+def test_merge_survives_a_death_between_its_writes(spark, sf0001, scratch_dir, monkeypatch):
+    log = read_table(spark, sf0001, "traffic_log")
+    pivot = log.approxQuantile("seq", [0.5], 0.01)[0]
+    table, store = f"{scratch_dir}/daily", f"{scratch_dir}/store"
+    daily_merge.initialise(log.filter(log.seq < pivot), table, store)
+    before = _rows(daily_merge.read_daily(spark, table))
+    new = log.filter(log.seq >= pivot)
+    with monkeypatch.context() as broken:
+        broken.setattr(daily_merge, "_summarise", lambda valid: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            daily_merge.merge_new_rows(new, table, store)
+    # A version whose writing stopped half-way has files, but no marker.
+    rows = daily_merge.read_daily(spark, table).limit(3).withColumn("stored_month", F.lit(202501))
+    rows.write.partitionBy("stored_month").parquet(f"{table}/version=2/snapshot=false")
+    os.remove(f"{table}/version=2/snapshot=false/_SUCCESS")
+    assert _rows(daily_merge.read_daily(spark, table)) == before
+    daily_merge.merge_new_rows(new, table, store)
+    whole = _rows(daily.daily_summary(cleaning.clean_observations(log)))
+    assert _rows(daily_merge.read_daily(spark, table)) == whole
+    daily_merge.compact(spark, table, store)
+    assert _rows(daily_merge.read_daily(spark, table)) == whole
+
+
+def test_merge_reads_only_touched_dates(spark, sf0001, scratch_dir):
+    table, store = f"{scratch_dir}/daily", f"{scratch_dir}/store"
+    daily_merge.initialise(read_table(spark, sf0001, "traffic_log"), table, store)
+    touched = spark.sql("SELECT 1L AS route_id, DATE'2025-03-04' AS date")
+    plan = daily_merge.stored_rows_of(touched, store)._jdf.queryExecution().executedPlan().toString()
+    partition = plan[plan.index("PartitionFilters"):plan.index("PushedFilters")]
+    assert "stored_month" in partition and "202503" in partition
+    assert "2025-03-04" in plan[plan.index("PushedFilters"):].split("ReadSchema")[0]

@@ -1,110 +1,169 @@
-"""Resampled (bootstrap) confidence bands for the score regression and weekday means.
+"""Resampled (bootstrap) confidence bands for the score regression and the group means.
 
 A Poisson bootstrap: every row enters replicate b with a weight drawn from
 Poisson(1), which approximates resampling with replacement without ever
 materialising a resample.  The weight is a deterministic function of
 (seed, seq, b), so results are reproducible and independent of
-partitioning.  Each replicate is reduced to a handful of weighted sums per
-route (or route and weekday) by a partial aggregate, so the replicate
-expansion never crosses a shuffle; only (route, day, replicate) sums do,
-and both targets are derived from those sums.
+partitioning.
+
+Rows are sorted by route, weekday and slot over all tasks, so that a task
+reduces long runs of one group to five weighted sums a replicate with matrix
+products; a group of any size may span tasks.  Only these sums are shuffled,
+and every band is derived from them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from travel_analytics.config import WEEKDAYS
+from travel_analytics.session import materialize
 
-DEFAULT_REPLICATES = 200
+DEFAULT_REPLICATES = 1000
 DEFAULT_POINTS = 100
 LEVEL = 0.95
+TAILS = ((1 - LEVEL) / 2, (1 + LEVEL) / 2)
 
+GROUP = ("route_id", "day", "departure")
+SUMS = ("sw", "swx", "swy", "swxx", "swxy")
 
-def _poisson_cdf(max_k: int = 12) -> list[float]:
-    """Cumulative Poisson(1) probabilities P(K <= k) for k = 0..max_k."""
-    total, out = 0.0, []
-    for k in range(max_k + 1):
-        total += math.exp(-1.0) / math.factorial(k)
-        out.append(total)
-    return out
-
-
-def poisson_weight(seed: int, replicate: F.Column) -> F.Column:
-    """A Poisson(1) weight from a uniform hash of (seed, seq, replicate)."""
-    u = (F.abs(F.xxhash64(F.lit(seed), F.col("seq"), replicate)) % F.lit(1 << 52)) / float(1 << 52)
-    weight = F.lit(len(_poisson_cdf()))
-    for k, cdf in reversed(list(enumerate(_poisson_cdf()))):
-        weight = F.when(u < F.lit(cdf), F.lit(k)).otherwise(weight)
-    return weight.cast("double")
-
+# Means that get a band, by the columns that form their groups.
+MEANS = {"weekday_mean": ("day",), "slot_mean": ("departure",), "slot_weekday_mean": ("departure", "day")}
 
-def _replicated(clean: DataFrame, replicates: int, seed: int) -> DataFrame:
-    b = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1)))
-    return (clean.select("route_id", "seq", "day", "travel_time_min", "jam_score",
-                         b.alias("replicate"))
-            .withColumn("w", poisson_weight(seed, F.col("replicate")))
-            .filter(F.col("w") > 0))
+# Rows whose weights are drawn together; bounds the memory of a task.
+BLOCK_ROWS = 1024
 
+_BITS = 53
 
-def _quantiles(col: str):
-    lo, hi = (1 - LEVEL) / 2, 1 - (1 - LEVEL) / 2
-    return F.percentile(col, F.array(F.lit(lo), F.lit(hi)))
-
-
-def bootstrap_confidence_bands(clean: DataFrame, replicates: int = DEFAULT_REPLICATES,
-                               points: int = DEFAULT_POINTS, seed: int = 7) -> DataFrame:
-    """Percentile bootstrap bands (95%) around each route's regression line and weekday means.
 
-    Output rows: target 'regression' (one per route and grid point, `x` the
-    travel time) and target 'weekday_mean' (one per route and weekday).
-    `estimate` is the full-sample value; `lower` and `upper` the 2.5th and
-    97.5th percentiles over replicates.
-    """
-    # The replicate expansion is reduced once, to weighted sums per route, day
-    # and replicate; the regression and the weekday means both read that small table.
-    rep = _replicated(clean, replicates, seed)
-    x, y, w = F.col("travel_time_min"), F.col("jam_score"), F.col("w")
-    by_day = rep.groupBy("route_id", "day", "replicate").agg(
-        F.sum(w).alias("sw"), F.sum(w * x).alias("swx"), F.sum(w * y).alias("swy"),
-        F.sum(w * x * x).alias("swxx"), F.sum(w * x * y).alias("swxy"))
-    sums = by_day.groupBy("route_id", "replicate").agg(
-        *[F.sum(c).alias(c) for c in ("sw", "swx", "swy", "swxx", "swxy")])
+def _poisson_steps() -> np.ndarray:
+    """P(K <= k) of Poisson(1) for k = 0, 1, ... as 53-bit integers, as far as they differ from 1."""
+    steps, total, k = [], 0.0, 0
+    while True:
+        total += math.exp(-1.0) / math.factorial(k)
+        step = round(total * 2**_BITS)
+        if step >= 2**_BITS or (steps and step == steps[-1]):
+            return np.array(steps, np.uint64)
+        steps.append(step)
+        k += 1
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit integers evenly (multiply and shift)."""
+    x = x * np.uint64(0x9E3779B97F4A7C15)
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    x ^= x >> np.uint64(32)
+    return x
+
+
+def poisson_weights(seed: int, seq: np.ndarray, replicates: int) -> np.ndarray:
+    """Poisson(1) weights, a row for each seq and a column for each replicate."""
+    rows = _mixed(seq.astype(np.int64).view(np.uint64) + _mixed(np.array([seed + 1], np.uint64)))
+    columns = _mixed(np.arange(1, replicates + 1, dtype=np.uint64))
+    draw = _mixed(rows[:, None] ^ columns[None, :]) >> np.uint64(64 - _BITS)
+    steps = _poisson_steps()
+    weight = (draw >= steps[0]).astype(np.float64)
+    weight += draw >= steps[1]
+    high = draw >= steps[2]  # one in twelve
+    weight[high] = np.searchsorted(steps, draw[high], "right")
+    return weight
+
+
+def _replicate_sums(clean: DataFrame, replicates: int, seed: int) -> DataFrame:
+    """Weighted sums per route, weekday, slot and replicate."""
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = batch.to_pandas()
+            keys = rows[list(GROUP)]
+            starts = np.flatnonzero((keys != keys.shift()).any(axis=1).to_numpy())
+            seq, x, y = (rows[c].to_numpy() for c in ("seq", "travel_time_min", "jam_score"))
+            terms = np.stack([np.ones(len(x)), x, y, x * x, x * y])
+            for a, b in zip(starts, [*starts[1:], len(rows)]):
+                total = np.zeros((len(SUMS), replicates))
+                for i in range(a, b, BLOCK_ROWS):
+                    j = min(b, i + BLOCK_ROWS)
+                    total += terms[:, i:j] @ poisson_weights(seed, seq[i:j], replicates)
+                key = [pa.array([rows[c].iat[a]] * replicates, batch.schema.field(c).type) for c in GROUP]
+                yield pa.RecordBatch.from_arrays(
+                    [*key, pa.array(np.arange(replicates, dtype=np.int32)), *map(pa.array, total)],
+                    [*GROUP, "replicate", *SUMS])
+
+    kind = clean.schema["route_id"].dataType.simpleString()
+    return (clean.select(*GROUP, "seq", "travel_time_min", "jam_score")
+            .repartitionByRange(*GROUP, "seq").sortWithinPartitions(*GROUP)
+            .mapInArrow(reduce, f"route_id {kind}, day string, departure string, replicate int, "
+                                + ", ".join(f"{c} double" for c in SUMS))
+            .groupBy(*GROUP, "replicate").agg(*[F.sum(c).alias(c) for c in SUMS]))
+
+
+def _regression_bands(clean: DataFrame, sums: DataFrame, points: int) -> DataFrame:
     sxx = F.col("swxx") - F.col("swx") * F.col("swx") / F.col("sw")
     sxy = F.col("swxy") - F.col("swx") * F.col("swy") / F.col("sw")
-    lines = sums.select("route_id", "replicate",
-                        F.when(sxx > 1e-12, sxy / sxx).alias("slope"),
-                        (F.col("swy") / F.col("sw")).alias("mean_y"),
-                        (F.col("swx") / F.col("sw")).alias("mean_x")).filter("slope IS NOT NULL")
+    lines = (sums.groupBy("route_id", "replicate").agg(*[F.sum(c).alias(c) for c in SUMS])
+             .filter("sw > 0").filter(sxx > 1e-12)
+             .select("route_id", (sxy / sxx).alias("slope"), (F.col("swy") / F.col("sw")).alias("mean_y"),
+                     (F.col("swx") / F.col("sw")).alias("mean_x")))
     full = clean.groupBy("route_id").agg(
         F.regr_slope("jam_score", "travel_time_min").alias("f_slope"),
         F.regr_intercept("jam_score", "travel_time_min").alias("f_intercept"),
         F.min("travel_time_min").alias("min_x"), F.max("travel_time_min").alias("max_x"),
         F.count(F.lit(1)).alias("n")).filter("f_slope IS NOT NULL AND n >= 3")
-    grid = (full.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-            .withColumn("x", F.col("min_x") + (F.col("max_x") - F.col("min_x"))
-                        * F.col("point") / F.lit(points - 1)))
-    fits = grid.join(lines, "route_id").withColumn(
-        "fit_b", F.col("mean_y") + F.col("slope") * (F.col("x") - F.col("mean_x")))
-    band = fits.groupBy("route_id", "point", "x", "f_slope", "f_intercept").agg(
-        _quantiles("fit_b").alias("_q"), F.count(F.lit(1)).alias("replicates"))
-    regression = band.select(
-        "route_id", F.lit("regression").alias("target"), F.lit(None).cast("string").alias("day"),
-        F.col("point").cast("int"), F.col("x").alias("travel_time_min"),
-        (F.col("f_intercept") + F.col("f_slope") * F.col("x")).alias("estimate"),
+
+    def band(route: pd.DataFrame) -> pd.DataFrame:
+        """A route has one row for each replicate, whatever the number of its observations."""
+        one = route.iloc[0]
+        x = one.min_x + (one.max_x - one.min_x) * np.arange(points) / (points - 1)
+        fits = (route.mean_y.to_numpy()[:, None]
+                + route.slope.to_numpy()[:, None] * (x - route.mean_x.to_numpy()[:, None]))
+        lower, upper = np.quantile(fits, TAILS, axis=0)
+        return pd.DataFrame({
+            "route_id": one.route_id, "point": np.arange(points), "travel_time_min": x,
+            "estimate": one.f_intercept + one.f_slope * x, "lower": lower, "upper": upper,
+            "replicates": len(route)}).astype({"route_id": route.route_id.dtype})
+
+    kind = clean.schema["route_id"].dataType.simpleString()
+    bands = full.join(lines, "route_id").groupBy("route_id").applyInPandas(
+        band, f"route_id {kind}, point int, travel_time_min double, estimate double, lower double, "
+              "upper double, replicates bigint")
+    return bands.withColumn("target", F.lit("regression"))
+
+
+def _mean_bands(clean: DataFrame, sums: DataFrame, target: str, by: tuple[str, ...]) -> DataFrame:
+    if "day" in by:
+        clean, sums = (t.filter(F.col("day").isin(list(WEEKDAYS))) for t in (clean, sums))
+    means = (sums.groupBy("route_id", *by, "replicate")
+             .agg(F.sum("sw").alias("sw"), F.sum("swx").alias("swx")).filter("sw > 0")
+             .groupBy("route_id", *by)
+             .agg(F.percentile(F.col("swx") / F.col("sw"), F.array(*map(F.lit, TAILS))).alias("_q"),
+                  F.count(F.lit(1)).alias("replicates")))
+    full = clean.groupBy("route_id", *by).agg(F.avg("travel_time_min").alias("estimate"))
+    return full.join(means, ["route_id", *by]).select(
+        "route_id", *by, F.lit(target).alias("target"), "estimate",
         F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper"), "replicates")
 
-    means_b = by_day.filter(F.col("day").isin(list(WEEKDAYS))).select(
-        "route_id", "day", "replicate", (F.col("swx") / F.col("sw")).alias("mean_b"))
-    full_means = clean.filter(F.col("day").isin(list(WEEKDAYS))).groupBy("route_id", "day").agg(
-        F.avg("travel_time_min").alias("estimate"))
-    means = means_b.groupBy("route_id", "day").agg(
-        _quantiles("mean_b").alias("_q"), F.count(F.lit(1)).alias("replicates"))
-    weekday = full_means.join(means, ["route_id", "day"]).select(
-        "route_id", F.lit("weekday_mean").alias("target"), "day",
-        F.lit(None).cast("int").alias("point"), F.lit(None).cast("double").alias("travel_time_min"),
-        "estimate", F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper"), "replicates")
-    return regression.unionByName(weekday)
+
+def bootstrap_confidence_bands(clean: DataFrame, replicates: int = DEFAULT_REPLICATES,
+                               points: int = DEFAULT_POINTS, seed: int = 7) -> DataFrame:
+    """Percentile bootstrap bands (95%) around each route's regression line and mean travel times.
+
+    Output rows: target 'regression' (one per route and grid point, with its
+    travel time), 'weekday_mean', 'slot_mean' and 'slot_weekday_mean' (one per
+    route and group).  `estimate` is the full-sample value; `lower` and `upper`
+    are the 2.5th and 97.5th percentiles over the replicates that drew a row.
+    """
+    sums = materialize(_replicate_sums(clean, replicates, seed))
+    bands = _regression_bands(clean, sums, points)
+    for target, by in MEANS.items():
+        bands = bands.unionByName(_mean_bands(clean, sums, target, by), allowMissingColumns=True)
+    return bands.select("route_id", "target", "day", "departure", "point", "travel_time_min",
+                        "estimate", "lower", "upper", "replicates")

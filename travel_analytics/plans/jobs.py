@@ -349,7 +349,7 @@ def log_tail(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- resampling and stored outputs ---------------------------------------------------------
 
 def bootstrap_confidence_bands(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Poisson-bootstrap bands around each route's score regression and weekday means."""
+    """Poisson-bootstrap bands around each route's score regression and mean travel times."""
     from travel_analytics.operators.bootstrap import bootstrap_confidence_bands as bands
     return bands(_clean_once(spark, base_dir))
 

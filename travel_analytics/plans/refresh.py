@@ -1,20 +1,24 @@
 """Reuse stored report inputs, or rebuild both of them.
 
 The prepared and daily tables are written as headered CSV with ISO dates
-and read back with their declared types.  If either table is missing (no
-_SUCCESS marker), both are rebuilt, so the pair never mixes two runs.
-There is deliberately no staleness check.
+and read back with their declared types.  Each build writes both tables to a
+folder of its own, and only a folder in which both are complete (a _SUCCESS
+marker each) is used; so the pair never mixes two builds, whenever one of
+them stops.  There is deliberately no staleness check.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travel_analytics.operators.cleaning import clean_observations
-from travel_analytics.operators.daily import daily_summary
+from travel_analytics.operators.daily import DAILY_SCHEMA, daily_summary
 from travel_analytics.operators.features import prepare_observations
-from travel_analytics.sources.outputs import read_csv_typed, table_complete, write_csv
+from travel_analytics.session import materialize
+from travel_analytics.sources.outputs import list_folders, read_csv_typed, table_complete, write_csv
 
 PREPARED_SCHEMA = (
     "route_id bigint, date date, departure string, seq bigint, day string, jam_score double, "
@@ -24,22 +28,20 @@ PREPARED_SCHEMA = (
     "is_complete_day boolean, travel_time_vs_day_avg double, "
     "travel_time_vs_overall_avg double, congestion_level string, travel_time_outlier boolean")
 
-DAILY_SCHEMA = (
-    "route_id bigint, date date, day string, records bigint, avg_travel_time_min double, "
-    "min_travel_time_min double, max_travel_time_min double, avg_jam_score double, "
-    "min_jam_score double, max_jam_score double, is_complete_day boolean, "
-    "day_of_week_num int, year int, month int, week_of_year int")
-
 
 def load_or_build(spark: SparkSession, raw_log: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Return (prepared, daily): the stored tables if both exist, else freshly built and written."""
-    prepared_path, daily_path = f"{out_dir}/prepared", f"{out_dir}/daily"
-    if not (table_complete(spark, prepared_path) and table_complete(spark, daily_path)):
-        clean = clean_observations(raw_log)
-        write_csv(prepare_observations(clean), prepared_path)
-        write_csv(daily_summary(clean), daily_path)
-    return (read_csv_typed(spark, prepared_path, PREPARED_SCHEMA),
-            read_csv_typed(spark, daily_path, DAILY_SCHEMA))
+    """Return (prepared, daily): a stored pair if there is a whole one, else freshly built and written."""
+    pairs = [p for p in list_folders(spark, f"{out_dir.rstrip('/')}/build-*")
+             if table_complete(spark, f"{p}/prepared") and table_complete(spark, f"{p}/daily")]
+    if pairs:
+        pair = min(pairs)
+    else:
+        pair = f"{out_dir.rstrip('/')}/build-{uuid.uuid4().hex[:12]}"
+        clean = materialize(clean_observations(raw_log))
+        write_csv(prepare_observations(clean), f"{pair}/prepared")
+        write_csv(daily_summary(clean), f"{pair}/daily")
+    return (read_csv_typed(spark, f"{pair}/prepared", PREPARED_SCHEMA),
+            read_csv_typed(spark, f"{pair}/daily", DAILY_SCHEMA))
 
 
 def refresh_outputs(spark: SparkSession, raw_log: DataFrame, out_dir: str) -> DataFrame:

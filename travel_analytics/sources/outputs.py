@@ -13,6 +13,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def list_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern such as `<folder>/build-*`, in the order of their names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [f.getPath().toString() for f in found or []]
+
+
 def table_complete(spark: SparkSession, path: str) -> bool:
     """A written table is complete when its _SUCCESS marker exists."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

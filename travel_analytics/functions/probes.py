@@ -9,6 +9,8 @@ from travel_analytics.functions.values import col_of, strip_ws
 
 # Path of the in-traffic duration in seconds: first element of the first row.
 DURATION_PATH = "$.rows[0].elements[0].duration_in_traffic.value"
+# The same trip on a free road.
+FREE_FLOW_PATH = "$.rows[0].elements[0].duration.value"
 
 
 def is_json_object(body: Column | str) -> Column:
@@ -27,13 +29,13 @@ def _whole_with_repeated_keys(body: Column) -> Column:
     return F.coalesce(F.size(fields) == 1, F.lit(False))
 
 
-def duration_seconds(body: Column | str) -> Column:
-    """In-traffic seconds as an integer, null when the body is not JSON or lacks the value."""
+def duration_seconds(body: Column | str, path: str = DURATION_PATH) -> Column:
+    """Seconds at `path` as an integer, null when the body is not JSON or lacks the value."""
     body = col_of(body)
     strict = F.try_parse_json(body)
     repeated = F.when(strict.isNull() & _whole_with_repeated_keys(body),
-                      F.get_json_object(body, DURATION_PATH).try_cast("bigint"))
-    return F.coalesce(F.try_variant_get(strict, DURATION_PATH, "bigint"), repeated)
+                      F.get_json_object(body, path).try_cast("bigint"))
+    return F.coalesce(F.try_variant_get(strict, path, "bigint"), repeated)
 
 
 def congestion_score(minutes: Column | str, baseline: Column | str) -> Column:

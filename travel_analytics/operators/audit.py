@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from travel_analytics.config import DEFAULT_BASELINE_MIN
+from travel_analytics.functions.calendar import parse_log_date
 from travel_analytics.functions.slots import slot_is_valid, slot_status
 from travel_analytics.functions.values import exact_difference, round_even_double, strip_ws
 from travel_analytics.operators.cleaning import KEY, missing_log_columns, parse_log
@@ -167,3 +168,22 @@ def validate_log_schema(spark: SparkSession, log: DataFrame) -> DataFrame:
     """One row naming each required column the log lacks (none when it has all five)."""
     missing = missing_log_columns(log.columns)
     return spark.createDataFrame([(m,) for m in missing], "missing_column string")
+
+
+def late_arrival_profile(raw_log: DataFrame, routes: DataFrame) -> DataFrame:
+    """Per route and delay bucket, how many rows arrived that many days after their date.
+
+    `seq` is the arrival instant in microseconds since 1970 (UTC); the arrival
+    date is the local one of the route, or that of UTC for an unlisted route.
+    """
+    rows = raw_log.select("route_id", "seq", parse_log_date("date").alias("date")).distinct()
+    rows = rows.join(routes.select("route_id", "tz"), "route_id", "left")
+    local = F.from_utc_timestamp(F.timestamp_micros("seq"), F.coalesce("tz", F.lit("UTC")))
+    arrived = F.floor(F.unix_micros(local) / F.lit(86_400_000_000)).cast("int")
+    delay = arrived - F.unix_date("date")
+    bucket = (F.when(F.col("delay").isNull(), "bad_date").when(F.col("delay") < 0, "early")
+              .when(F.col("delay") == 0, "same_day").when(F.col("delay") == 1, "1")
+              .when(F.col("delay") <= 7, "2-7").when(F.col("delay") <= 30, "8-30")
+              .when(F.col("delay") <= 90, "31-90").otherwise("over_90"))
+    return (rows.select("route_id", delay.alias("delay")).groupBy("route_id", bucket.alias("delay_bucket"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.max("delay").alias("max_delay_days")))

@@ -20,6 +20,7 @@ from travel_analytics.operators import (
     features,
     probes,
     ranking,
+    recovery,
     rollups,
     slots,
     statistics,
@@ -333,6 +334,31 @@ def probe_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_and_read(summary, fresh_location(spark, "probe_daily"))
 
 
+def route_slot_reliability(spark: SparkSession, base_dir: str, end: str = FEED_END) -> DataFrame:
+    """Share of each slot's planned probes, from the route's first reply to `end`, that were observed."""
+    return recovery.route_slot_reliability(
+        read_table(spark, base_dir, "routes"), read_table(spark, base_dir, "route_slots"),
+        _responses(spark, base_dir), _clean(spark, base_dir), end)
+
+
+def recover_lost_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append readings that the log lost to its continuation; return the appended rows."""
+    lost = recovery.lost_observations(_responses(spark, base_dir), read_table(spark, base_dir, "routes"),
+                                      _clean(spark, base_dir))
+    log_path = fresh_location(spark, "recovered_log")
+    append_new(lost, log_path)
+    return spark.read.schema(lost.schema).parquet(log_path)
+
+
+def rescore_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write measured baselines, one row per route, and the log rescored with them."""
+    location = fresh_location(spark, "rescored")
+    baselines = write_and_read(
+        recovery.measured_baselines(_responses(spark, base_dir), read_table(spark, base_dir, "routes")),
+        f"{location}/baselines")
+    return write_and_read(recovery.rescored(_clean(spark, base_dir), baselines), f"{location}/scores")
+
+
 # --- arrival order ------------------------------------------------------------------------
 
 def probe_digests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -342,6 +368,11 @@ def probe_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(outbox)
 
 
+def late_arrival_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log rows per route by how many days after their date they arrived."""
+    return audit.late_arrival_profile(_log(spark, base_dir), read_table(spark, base_dir, "routes"))
+
+
 def log_tail(spark: SparkSession, base_dir: str) -> DataFrame:
     return digests.log_tail(_log(spark, base_dir))
 

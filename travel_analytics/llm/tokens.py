@@ -27,6 +27,9 @@ from travel_analytics.llm import text as words_of
 # The rank map is an array of small maps; a piece's checksum says which one it is in.
 MAPS = 1 << 14
 
+# In the fold over a word, a number is a rank times PLACES plus a place; pairs without a rank have NO_PAIR.
+PLACES, NO_PAIR = 1 << 32, 1 << 30
+
 # Bytes of text whose distinct words are encoded together.
 SLICE_BYTES = 6 << 20
 
@@ -108,48 +111,54 @@ def _rank_maps(ranks: dict[bytes, int]) -> Column:
 
 def _with_value(value: Column, use) -> Column:
     """Compute `value` once and use it several times."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+    # A fold over nothing: its last step gets the first value.
+    return F.aggregate(F.array().cast("array<int>"), value, lambda found, _: found, use)
 
 
 def encode_word(word: Column, ranks: dict[bytes, int]) -> Column:
-    """The ids of a word given as hexadecimal digits (an array of integers)."""
+    """The ids of a word of at least one byte, given as hexadecimal digits (an array of integers)."""
     # The plan holds the rank map once, however often the fold looks at it.
     return _with_value(_rank_maps(ranks), lambda maps: _merged_word(word, maps))
 
 
 def _merged_word(word: Column, maps: Column) -> Column:
+    """Fold over an array with one number a piece: where the piece begins, below the rank of
+    the piece joined with the next one.  So the least number names the pair to be joined.
+
+    A null stands before the first piece and the end of the word behind the last one.
+    """
     def rank(piece: Column) -> Column:
         return F.get(maps, (F.crc32(piece.cast("binary")) % MAPS).cast("int"))[piece]
 
-    size = (F.length(word) / 2).cast("int")
-    nothing = F.lit(None).cast("string")
-    # The bytes with a null in front, and the rank of each with the one behind it; so every
-    # pair that is joined has a place before it, and pairs with a null have no rank.
-    letters = F.concat(F.array(nothing), F.transform(
-        F.sequence(F.lit(0), size - 1), lambda i: F.substring(word, 2 * i + 1, F.lit(2))))
-    start = _with_value(letters, lambda p: F.struct(p.alias("pieces"), F.transform(
-        p, lambda piece, i: rank(F.concat(piece, F.get(p, i + 1)))).alias("ranks")))
-
-    def join(state: Column, at: Column, piece: Column) -> Column:
-        """Put `piece` in place of the pair that begins at `at`, and rank it with its neighbours."""
-        pieces, ranked, rest = state["pieces"], state["ranks"], at + 2
-        return F.struct(
-            F.concat(F.slice(pieces, F.lit(1), at - 1), F.array(piece), F.slice(pieces, rest, size + 1))
-            .alias("pieces"),
-            F.concat(F.slice(ranked, F.lit(1), at - 2),
-                     F.array(rank(F.concat(F.get(pieces, at - 2), piece)),
-                             rank(F.concat(piece, F.get(pieces, at + 1)))),
-                     F.slice(ranked, rest, size + 1)).alias("ranks"))
-
-    def step(state: Column, _: Column) -> Column:
-        lowest = F.array_min(F.transform(state["ranks"], lambda r, i: F.when(
-            r.isNotNull(), F.struct(r.alias("rank"), (i + 1).alias("at")))))["at"]
-        return _with_value(lowest, lambda at: F.when(at.isNull(), state).otherwise(_with_value(
-            F.concat(F.get(state["pieces"], at - 1), F.get(state["pieces"], at)),
-            lambda piece: join(state, at, piece))))
-
-    merged = F.aggregate(F.sequence(F.lit(2), F.greatest(size, F.lit(2))), start, step,
-                         lambda state: F.transform(F.slice(state["pieces"], F.lit(2), size), rank))
+    def begin(pieces: Column, at: Column) -> Column:
+        return F.get(pieces, at).bitwiseAND(PLACES - 1).cast("int")
+
+    def pair(first: Column, end: Column) -> Column:
+        return F.coalesce(rank(F.substring(word, first, end - first)), F.lit(NO_PAIR)).cast("long") * PLACES + first
+
+    def join(pieces: Column, at: Column) -> Column:
+        """Join the pair at `at`, and rank it with the pieces before and behind it."""
+        return F.concat(
+            F.slice(pieces, F.lit(1), at - 1),
+            F.array(_with_value(begin(pieces, at - 1), lambda first: pair(first, begin(pieces, at + 2))),
+                    _with_value(begin(pieces, at), lambda first: pair(first, begin(pieces, at + 3)))),
+            F.slice(pieces, at + 3, digits))
+
+    def step(pieces: Column, _: Column) -> Column:
+        lowest = F.array_min(F.transform(pieces, lambda piece, at: piece.bitwiseAND(-PLACES) + at))
+        return _with_value(lowest, lambda low: F.when(low >= NO_PAIR * PLACES, pieces).otherwise(
+            _with_value(low.bitwiseAND(PLACES - 1).cast("int"), lambda at: join(pieces, at))))
+
+    digits = F.length(word)
+    start = F.concat(
+        F.array(F.lit(None).cast("long")),
+        F.transform(F.sequence(F.lit(1), digits - 1, F.lit(2)),
+                    lambda first: pair(first, F.when(first + 3 <= digits, first + 4))),
+        F.array(F.lit(NO_PAIR * PLACES + 1) + digits))
+    merged = F.aggregate(
+        F.sequence(F.lit(4), F.greatest(digits, F.lit(4)), F.lit(2)), start, step,
+        lambda pieces: F.transform(F.slice(pieces, F.lit(2), F.size(pieces) - 2), lambda _, i: _with_value(
+            begin(pieces, i + 1), lambda first: rank(F.substring(word, first, begin(pieces, i + 2) - first)))))
     return _with_value(rank(word), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(merged))
 
 

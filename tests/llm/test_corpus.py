@@ -219,6 +219,24 @@ def test_near_duplicates_match_brute_force(docs, texts, none, monkeypatch, part)
     assert similarity.near_duplicates(none).collect() == []
 
 
+def test_near_copies_of_shared_passages_meet_in_large_families(spark, monkeypatch):
+    draw = random.Random(11)
+
+    def own(n):
+        return [f"w{draw.randrange(10 ** 9)}" for _ in range(n)]
+
+    # Every shingle of the two near copies stands in an earlier, shorter document that is unlike both.
+    whole = own(16 * 30 + 4)
+    rows = [(k, " ".join(own(50) + whole[30 * k:30 * k + 34] + own(50))) for k in range(16)]
+    rows += [(20, " ".join(whole)), (21, " ".join(whole[:-30]))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(similarity, "PART_DOCUMENTS", 3)
+    for sketches in (8000, 6):
+        monkeypatch.setattr(similarity, "PART_SKETCHES", sketches, raising=False)
+        got = by_id(similarity.near_duplicates(df))
+        assert {i: r.component_id for i, r in got.items()} == {i: min(i, 20) for i, _ in rows}
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, none):
     draw = random.Random(4)
     rows = [(i, sentence(draw, 3 + i % 40, "en" if i % 2 else "fr"), "en" if i % 2 else "fr") for i in range(300)]

@@ -8,7 +8,10 @@ when their sets have a Jaccard similarity of at least 0.75.
    share most of them, so a representative can leave out its longest posting
    lists (passages that many documents share) and still meet each similar one in
    a short list.  Meeting documents make up families.
-3. A task searches a family exactly: for each document the short inverted lists
+3. Passages that many documents share can chain unlike documents into a large
+   family.  There the smallest shingles of all members are compared with each
+   other, and only documents that share enough of them stay in one family.
+4. A task searches a family exactly: for each document the short inverted lists
    are merged, the long ones are only probed (DivideSkip), and documents that
    reach the required overlap are linked.  A family too large for one task is cut
    into parts, each searched for some documents of the family, until one group is
@@ -20,10 +23,11 @@ chance that two similar sets meet in no list is below 1e-12.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,15 +40,19 @@ SHINGLE_WORDS = 5
 # Linked when 100 * intersection >= PERCENT * union.
 PERCENT = 75
 
-# Smallest shingles under which a document is posted, and lists it may leave out.
-POSTED, SKIPPED = 48, 6
+# Smallest shingles under which a document is posted.
+POSTED = 48
 
-# Of their smallest shingles, two similar sets share so many at least.
-SHARED = 13
+# Of their smallest shingles, two similar sets share so many at least.  Two full lists of them
+# that share no fewer have this similarity or more, in percent.
+SHARED, SHARED_PERCENT = 13, 15
 
 # Documents of a family that one task compares with each other.
 PART_DOCUMENTS = 2000
 
+# Documents of a large family whose smallest shingles one task compares with each other.
+PART_SKETCHES = 8000
+
 # Documents that every part of a large family is compared with at first.
 PIVOTS = 64
 
@@ -114,27 +122,24 @@ def families(representatives: DataFrame) -> DataFrame:
     linked to that one.
     """
     posts = representatives.select("doc_id", "n_shingles", F.explode("smallest").alias("shingle"))
-    lists = (posts.groupBy("shingle").agg(F.count(F.lit(1)).alias("length"), F.min("doc_id").alias("head"))
-             .where("length > 1"))
-    # Two similar sets share most of their shingles, and each may miss fewer than half of those.
+    lists = posts.groupBy("shingle").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
+    # All documents order the lists alike, by length.  Of the lists that two similar sets share,
+    # the first has all others behind it, so neither leaves it out.
     needed = F.ceil(F.col("n_shingles") * PERCENT / 100)
-    spare = F.least(F.lit(SKIPPED), F.floor((needed - 1) / 2)).cast("int")
-    kept = (posts.join(lists, "shingle").groupBy("doc_id", "n_shingles")
-            .agg(F.sort_array(F.collect_list(F.struct("length", "head")), asc=False).alias("lists"))
-            .select("doc_id", F.explode(F.array_distinct(F.slice(
-                "lists.head", spare + 1, F.lit(POSTED)))).alias("head")))
-    links = stored(kept.select(F.col("doc_id").alias("a"), F.col("head").alias("b")), "posting-links")
-    family = _sized(components(links))
-    if family.where(F.col("members") > PART_DOCUMENTS).isEmpty():
+    spare = (F.least(F.lit(SHARED), needed) - 1).cast("int")
+    kept = stored(posts.join(lists, "shingle").groupBy("doc_id", "n_shingles")
+                  .agg(F.sort_array(F.collect_list(F.struct("length", "shingle")), asc=False).alias("lists"))
+                  .select("doc_id", F.explode(F.slice("lists.shingle", spare + 1, F.lit(POSTED))).alias("shingle")),
+                  "kept-posts")
+    heads = kept.groupBy("shingle").agg(F.min("doc_id").alias("head"))
+    family = _sized(components(kept.join(heads, "shingle")
+                               .select(F.col("doc_id").alias("a"), F.col("head").alias("b"))))
+    large = family.where(F.col("members") > PART_DOCUMENTS)
+    if large.isEmpty():
         return family
-    # Passages that many documents share can chain unlike documents into one large family.  Its
-    # links are checked by the shingles that both ends are posted under; similar sets pass.
-    large = family.where(F.col("members") > PART_DOCUMENTS).select(F.col("doc_id").alias("a"))
-    ends = representatives.select("doc_id", "smallest")
-    need = F.least(F.lit(SHARED), F.ceil(F.least(F.size("smallest"), F.size("other")) * PERCENT / 100))
-    alike = (links.where("a != b").join(large, "a").join(ends.withColumnRenamed("doc_id", "a"), "a")
-             .join(ends.select(F.col("doc_id").alias("b"), F.col("smallest").alias("other")), "b")
-             .where(F.size(F.array_intersect("smallest", "other")) >= need).select("a", "b"))
+    sketches = stored(representatives.select("doc_id", F.col("smallest").alias("content")).join(large, "doc_id"),
+                      "sketches")
+    alike = _large_links(sketches, PART_SKETCHES, _sketch_sets, SHARED_PERCENT)
     return family.where(F.col("members") <= PART_DOCUMENTS).union(_sized(components(alike)))
 
 
@@ -145,8 +150,9 @@ def _sized(found: DataFrame) -> DataFrame:
                   .select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "members"), "members")
 
 
-def search(keys: np.ndarray, begins: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All linked pairs (query, other) among sorted sets, by T-occurrence search.
+def search(keys: np.ndarray, begins: np.ndarray, queries: np.ndarray,
+           percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs (query, other) of sorted sets with a similarity of `percent`, by T-occurrence search.
 
     `keys` are the concatenated sets, `begins` where each begins.  A set with an
     overlap of T must occur T - L times in the lists that remain without the L
@@ -166,7 +172,7 @@ def search(keys: np.ndarray, begins: np.ndarray, queries: np.ndarray) -> tuple[n
         lists = np.searchsorted(distinct, keys[begins[q]:begins[q + 1]])
         length = head[lists + 1] - head[lists]
         # The least overlap with any set that is not too small to be linked.
-        least = -(-PERCENT * n // 100)
+        least = -(-percent * n // 100)
         skipped = min(least - 1, int(least / (1 + 0.1 * np.log2(max(2, length.max())))))
         order = np.argsort(length, kind="stable")
         short, long = lists[order[:n - skipped]], lists[order[n - skipped:]]
@@ -176,18 +182,18 @@ def search(keys: np.ndarray, begins: np.ndarray, queries: np.ndarray) -> tuple[n
         hits = np.flatnonzero(count >= max(1, least - skipped))
         hits = hits[hits != q]
         # Sets whose sizes differ too much cannot be linked.
-        hits = hits[(100 * size[hits] >= PERCENT * n) & (100 * n >= PERCENT * size[hits])]
+        hits = hits[(100 * size[hits] >= percent * n) & (100 * n >= percent * size[hits])]
         if not len(hits):
             continue
         overlap = count[hits]
         # Where even the long lists together cannot make up the overlap, none is probed.
-        reach = 100 * (overlap + len(long)) >= PERCENT * (n + size[hits] - overlap - len(long))
+        reach = 100 * (overlap + len(long)) >= percent * (n + size[hits] - overlap - len(long))
         hits, overlap = hits[reach], overlap[reach]
         for one in long.tolist():
             own = members[head[one]:head[one + 1]]
             place = np.minimum(np.searchsorted(own, hits), len(own) - 1)
             overlap += own[place] == hits
-        linked = hits[100 * overlap >= PERCENT * (n + size[hits] - overlap)]
+        linked = hits[100 * overlap >= percent * (n + size[hits] - overlap)]
         found_a.append(np.full(len(linked), q))
         found_b.append(linked)
     none = np.zeros(0, np.int64)
@@ -206,19 +212,30 @@ def joined(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return least
 
 
-def _linked(parts: DataFrame) -> DataFrame:
-    """Search each part (columns part, doc_id, text, asked); a link from each document to its group."""
+def _text_sets(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of any number of texts, and where each text's begin."""
+    keys, begins, count = [], [np.zeros(1, np.int64)], 0
+    for batch in _small(iter(pa.table({"text": texts}).to_batches())):
+        own, at = shingle_sets(batch.column(0))
+        keys.append(own)
+        begins.append(at[1:] + count)
+        count += len(own)
+    return np.concatenate(keys), np.concatenate(begins)
+
+
+def _sketch_sets(smallest: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest shingles of all documents, and where each document's begin."""
+    size = pc.list_value_length(smallest).to_numpy()
+    return pc.list_flatten(smallest).to_numpy(), np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
+
+
+def _linked(parts: DataFrame, sets: Callable = _text_sets, percent: int = PERCENT) -> DataFrame:
+    """Search each part (columns part, doc_id, content, asked); a link from each document to its group."""
     def compare(table: pa.Table) -> pa.Table:
-        keys, begins, count = [], [np.zeros(1, np.int64)], 0
         table = table.sort_by("doc_id")
-        for batch in _small(iter(table.select(["text"]).to_batches())):
-            own, at = shingle_sets(batch.column(0))
-            keys.append(own)
-            begins.append(at[1:] + count)
-            count += len(own)
         ids = table["doc_id"].to_numpy()
-        a, b = search(np.concatenate(keys), np.concatenate(begins),
-                      np.flatnonzero(table["asked"].to_numpy(zero_copy_only=False)))
+        a, b = search(*sets(table["content"]),
+                      np.flatnonzero(table["asked"].to_numpy(zero_copy_only=False)), percent)
         group = joined(len(ids), a, b)
         moved = group != np.arange(len(ids))
         return pa.table({"a": ids[moved], "b": ids[group[moved]]})
@@ -240,12 +257,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         all_profiles.where("n_shingles > 0").groupBy(*sets)
         .agg(F.min_by("smallest", "doc_id").alias("smallest"), F.min("doc_id").alias("doc_id")), "representatives")
     members = stored(families(representatives), "family-members")
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").alias("content")).join(members, "doc_id")
     links = _linked(texts.where(F.col("members") <= PART_DOCUMENTS)
-                    .select(F.col("family").alias("part"), "doc_id", "text", F.lit(True).alias("asked")))
+                    .select(F.col("family").alias("part"), "doc_id", "content", F.lit(True).alias("asked")))
     large = texts.where(F.col("members") > PART_DOCUMENTS)
     if not members.where(F.col("members") > PART_DOCUMENTS).isEmpty():
-        links = links.union(_large_links(stored(large, "large-families")))
+        links = links.union(_large_links(stored(large, "large-families"), PART_DOCUMENTS, _text_sets, PERCENT))
     group = stored(components(links), "groups")
     sets_of = representatives.select(*sets, F.col("doc_id").alias("node")).join(
         group, "node", "left").select(*sets, F.coalesce("component", "node").alias("component_id"))
@@ -253,15 +270,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _large_links(texts: DataFrame) -> DataFrame:
-    """Links that connect the groups of families too large for one task.
+def _large_links(members: DataFrame, size: int, sets: Callable, percent: int) -> DataFrame:
+    """Links that connect the groups of families too large for one task, which compares `size` documents.
 
+    `members` has doc_id, family, members and content, of which `sets` makes the sets to compare.
     First each part of a family is searched for its own documents and for the
     family's pivots.  Then all documents outside the family's largest group are
     compared with every part; any link still missing has one of them at an end.
     """
-    half = max(1, PART_DOCUMENTS // 2)
-    own = (texts.withColumn("parts", F.ceil(F.col("members") / half).cast("int"))
+    half = max(1, size // 2)
+    own = (members.withColumn("parts", F.ceil(F.col("members") / half).cast("int"))
            .withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")))
 
     def compared(others: DataFrame, batches: DataFrame, ask_own: bool) -> DataFrame:
@@ -272,14 +290,14 @@ def _large_links(texts: DataFrame) -> DataFrame:
                 .drop("batches").withColumn("asked", F.lit(ask_own))
                 .unionByName(copies.withColumn("asked", F.lit(True))))
         return (rows.groupBy("family", "slot", "batch", "doc_id")
-                .agg(F.first("text").alias("text"), F.max("asked").alias("asked"))
-                .select(F.struct("family", "slot", "batch").alias("part"), "doc_id", "text", "asked"))
+                .agg(F.first("content").alias("content"), F.max("asked").alias("asked"))
+                .select(F.struct("family", "slot", "batch").alias("part"), "doc_id", "content", "asked"))
 
     pivots = (own.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("members")) < PIVOTS)
               .withColumn("batch", F.lit(0)))
     one = own.groupBy("family").agg(F.lit(1).alias("batches"))
-    first = stored(_linked(compared(pivots, one, True)), "first-links")
-    groups = stored(texts.select("doc_id", "family").join(
+    first = stored(_linked(compared(pivots, one, True), sets, percent), "first-links")
+    groups = stored(members.select("doc_id", "family").join(
         components(first).withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("doc_id", "family", F.coalesce("component", "doc_id").alias("component")), "first-groups")
     largest = (groups.groupBy("family", "component").count().groupBy("family")
@@ -292,4 +310,4 @@ def _large_links(texts: DataFrame) -> DataFrame:
     rest = (own.join(outside.select("doc_id"), "doc_id").join(batches, "family")
             .withColumn("batch", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("batches")).cast("int"))
             .drop("batches"))
-    return first.union(_linked(compared(rest, batches, False)))
+    return first.union(_linked(compared(rest, batches, False), sets, percent))

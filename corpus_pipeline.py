@@ -26,9 +26,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and those without a letter."""
-    model = languages.fit(docs)
-    found = languages.identify(docs, model)
-    return found.where(F.col("language") != languages.UNKNOWN).select(*docs.columns)
+    return docs.where(languages.has_letter("text"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

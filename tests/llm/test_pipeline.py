@@ -4,6 +4,8 @@ import os
 
 import corpus_pipeline
 
+SCHEMA = "doc_id long, text string, lang string"
+
 
 def test_pipeline_keeps_clean_documents(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
@@ -16,3 +18,11 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
     assert documents.count() >= kept[0] >= kept[1] == kept[2] == kept[3] > 0.8 * documents.count()
     result = corpus_pipeline.run(spark, base).collect()
     assert len(result) == kept[-1] and all(r.n_tokens == len(r.tokens) for r in result)
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "the quick brown fox", None), (2, None, None), (3, "12 !?", None), (None, "a lazy dog", None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for some in (docs, docs.drop("lang")):
+        kept = corpus_pipeline.identify_language(spark, some, "").collect()
+        assert {r.text for r in kept} == {"the quick brown fox", "a lazy dog"}

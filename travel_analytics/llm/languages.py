@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from travel_analytics.llm.text import slices
@@ -170,6 +170,11 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
                          languages or [UNKNOWN], float(temperature))
 
 
+def has_letter(text: str) -> Column:
+    """Whether the column `text` can be in a language: false for nulls and texts without a letter."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add language and language_score (0 to 1) to `documents`, whose other columns stay.
 
@@ -188,7 +193,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     rows = documents.drop("language", "language_score").withColumn("_lower", F.lower("text"))
     schema = rows.drop("_lower").withColumns({"_language": F.lit(""), "_score": F.lit(0.0)}).schema
-    known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    known = has_letter("text")
     return rows.mapInArrow(predict, schema).withColumns({
         "language": F.when(known, F.col("_language")).otherwise(UNKNOWN),
         "language_score": F.when(known, F.col("_score")).otherwise(0.0)}).drop("_language", "_score")

@@ -25,8 +25,16 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and those without a letter."""
-    return docs.where(languages.has_letter("text"))
+    """Drop null texts and those without a letter; where lang is null, fill in the language found.
+
+    Without any labelled document no language is known, and lang stays null.
+    """
+    lettered = docs.where(languages.has_letter("text"))
+    if "lang" not in docs.columns:
+        return lettered
+    found = languages.identify(lettered, languages.fit(docs))
+    language = F.when(F.col("language") != languages.UNKNOWN, F.col("language"))
+    return found.withColumn("lang", F.coalesce("lang", language)).select(*docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

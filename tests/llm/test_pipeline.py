@@ -26,3 +26,12 @@ def test_unlabelled_documents_stay(spark):
     for some in (docs, docs.drop("lang")):
         kept = corpus_pipeline.identify_language(spark, some, "").collect()
         assert {r.text for r in kept} == {"the quick brown fox", "a lazy dog"}
+
+
+def test_missing_languages_are_filled_in(spark):
+    texts = {"en": "the weather was nice and they went there with the others",
+             "fr": "il faisait beau et ils sont partis avec les autres où était le château"}
+    rows = [(i, f"{texts[k]} {i}", k) for i, k in enumerate(["en", "fr"] * 40)]
+    docs = spark.createDataFrame([*rows, (100, texts["fr"], None), (101, texts["en"], None)], SCHEMA)
+    got = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert got == {i: k for i, _, k in rows} | {100: "fr", 101: "en"}

@@ -38,10 +38,21 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    found = similarity.near_duplicates(docs)
-    copies = stored(found.where("doc_id != component_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies, once if its id is repeated."""
+    found = similarity.near_duplicates(docs).where("n_shingles > 0")
+    copies = stored(found.groupBy("doc_id").agg(F.max(F.expr("doc_id != component_id")).alias("copy"),
+                                                F.count(F.lit(1)).alias("rows"))
+                    .where("copy or rows > 1"), "copies")
+    single = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = copies.where("not copy")
+    if repeated.isEmpty():
+        return single
+    rows = docs.join(repeated, "doc_id", "left_semi").select(*docs.columns)
+    # Texts without words are no copies of each other.
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    one = (rows.where(worded).groupBy("doc_id")
+           .agg(F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), "text")).alias("row")).select("row.*"))
+    return single.union(one).union(rows.where(~worded))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

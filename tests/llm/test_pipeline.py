@@ -35,3 +35,11 @@ def test_missing_languages_are_filled_in(spark):
     docs = spark.createDataFrame([*rows, (100, texts["fr"], None), (101, texts["en"], None)], SCHEMA)
     got = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
     assert got == {i: k for i, _, k in rows} | {100: "fr", 101: "en"}
+
+
+def test_repeated_rows_stay_once(spark):
+    text = " ".join(f"word{k}" for k in range(40))
+    rows = [(1, text, "en"), (1, text, "en"), (2, text + " more", "en"), (3, "another text", "en"),
+            (4, " ", None), (4, " ", None)]
+    kept = corpus_pipeline.remove_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted(r.doc_id for r in kept) == [1, 3, 4, 4]

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -162,6 +163,26 @@ def test_fluency_does_not_depend_on_chunks(docs, none, monkeypatch):
     assert fluency.score_fluency(none).collect() == []
 
 
+def test_fluency_counts_all_other_documents(spark):
+    draw = random.Random(5)
+    rows = [(i, " ".join(draw.choices("abcdefgh", k=draw.randint(1, 12)))) for i in range(20)]
+
+    def grams(own):
+        return collections.Counter(tuple(own[k - n:k]) for k in range(1, len(own) + 1) for n in range(min(k, 3) + 1))
+
+    total = sum((grams(text.split()) for _, text in rows), collections.Counter())
+    got = by_id(fluency.score_fluency(spark.createDataFrame(rows, "doc_id long, text string")))
+    for i, text in rows:
+        own, score = text.split(), 0
+        rest = total - grams(own)
+        for k in range(1, len(own) + 1):
+            longest = min(k, 3)
+            n = max((m for m in range(2, longest + 1) if rest[tuple(own[k - m:k])]), default=1)
+            score += math.log(max(rest[tuple(own[k - n:k])], 0.5) / rest[tuple(own[k - n:k - 1])])
+            score += math.log(0.4) * (longest - n)
+        assert abs(got[i].log_score - score) < 1e-9
+
+
 def test_tokens_equal_the_library_and_decode(docs, texts):
     import tiktoken
     ranks = tokens.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

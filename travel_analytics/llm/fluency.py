@@ -1,9 +1,9 @@
 """Language-model scores: stupid backoff over n-gram counts of the corpus itself.
 
-Documents are dealt into chunks of two halves.  Each chunk lists its distinct
-n-grams; the lists are partitioned by hash, where each n-gram's count in either
-half is summed, and joined back to the chunks.  A document is scored with the
-counts of the half that it is not in, so its own words never vouch for it.
+Documents are dealt into chunks.  Each chunk lists its distinct n-grams; the
+lists are partitioned by hash, where each n-gram's counts are summed, and joined
+back to the chunks.  A document is scored with these counts less its own, so its
+own words never vouch for it.
 
 A list holds an n-gram once for each chunk, however frequent it is.  Chunks and
 partitions are of bounded size; their number grows with the corpus.
@@ -91,17 +91,15 @@ def _list(table: pa.Table, bits: int) -> pa.Table:
 
 
 def _sum(table: pa.Table) -> pa.Table:
-    """For each chunk, what the other half's chunks count for its n-grams, in the same order."""
-    chunks = table["chunk"].to_pylist()
+    """For each chunk, what all chunks count for its n-grams, in the same order."""
     keys = [_unpacked(k.as_py(), KEY_BYTES) for k in table["keys"]]
     known = np.unique(np.concatenate(keys))
-    total, places = np.zeros((2, len(known)), np.int64), []
-    for chunk, own, counts in zip(chunks, keys, table["counts"]):
+    total, places = np.zeros(len(known), np.int64), []
+    for own, counts in zip(keys, table["counts"]):
         places.append(np.searchsorted(known, own).astype(np.int32))
-        total[chunk % 2][places[-1]] += _unpacked(counts.as_py(), 4).astype(np.int64)
+        total[places[-1]] += _unpacked(counts.as_py(), 4).astype(np.int64)
     return pa.table({"chunk": table["chunk"], "place": table["place"],
-                     "counts": pa.array([_packed(total[1 - c % 2][p], 6) for c, p in zip(chunks, places)],
-                                        pa.binary())})
+                     "counts": pa.array([_packed(total[p], 6) for p in places], pa.binary())})
 
 
 def _score(documents: pa.Table, counted: pa.Table, bits: int) -> pa.Table:
@@ -110,16 +108,20 @@ def _score(documents: pa.Table, counted: pa.Table, bits: int) -> pa.Table:
     _, orders, first = _ngrams(documents, bits)
     total = np.zeros(int(first[-1]))
     if len(total):
-        _, place = np.unique(_joined(orders, first), return_inverse=True)
+        keys, place = np.unique(_joined(orders, first), return_inverse=True)
         counts = np.concatenate([_unpacked(c.as_py(), 6) for c in counted["counts"]]).astype(np.float64)[place]
-        # What the other half counts for the n-gram that ends at each word, by order.
-        of, at = [np.full(len(total), counts[0])], 1
+        # What the other documents count for the n-gram that ends at each word, by order.
+        text = words_of.owners(first)
+        of, at = [counts[0] - np.diff(first)[text]], 1
         for n in range(1, ORDER + 1):
             inside, own = _inside(first, n), np.zeros(len(total))
-            own[inside] = counts[at:at + inside.sum()]
-            at += int(inside.sum())
+            here = slice(at, at + int(inside.sum()))
+            _, same, times = np.unique(text[inside] * len(keys) + place[here],
+                                       return_inverse=True, return_counts=True)
+            own[inside] = counts[here] - times[same]
+            at = here.stop
             of.append(own)
-        # Words that the other half never has count as half a word.
+        # Words that no other document has count as half a word.
         size = np.maximum(of[0], 1)
         total = np.log(np.maximum(of[1], 0.5) / size)
         longest = np.minimum(np.arange(len(total)) - np.repeat(first[:-1], np.diff(first)) + 1, ORDER)
@@ -143,10 +145,9 @@ def score_fluency(documents: DataFrame) -> DataFrame:
     """
     columns = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = columns.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    chunks = max(1, math.ceil(size / 2 / CHUNK_BYTES))
-    bits = min(20, max(4, math.ceil(math.log2(2 * chunks))))
-    half = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))
-    dealt = columns.withColumn("chunk", (2 * F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(chunks)) + half).cast("int"))
+    chunks = max(1, math.ceil(size / CHUNK_BYTES))
+    bits = min(20, max(4, math.ceil(math.log2(chunks))))
+    dealt = columns.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int"))
 
     def listed(table: pa.Table) -> pa.Table:
         return _list(table, bits)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from travel_analytics.llm import (fluency, languages, licenses, phrases, quality, secrets, similarity,
-                                  tokens, vectors, warc)
+from travel_analytics.llm import (fluency, languages, licenses, phrases, pieces, quality, secrets,
+                                  similarity, tokens, vectors, warc)
 from travel_analytics.llm.storage import stored
 from travel_analytics.sources.tables import read_table
 
@@ -101,3 +101,16 @@ def token_digests(spark: SparkSession, sf_dir: str, ranks: str | None = None) ->
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(tokens.decode(F.col("tokens"), table), 256).alias("decoded_sha256"))
+
+
+def piece_digests(spark: SparkSession, sf_dir: str, model: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids: their number, and digests of the ids and of the decoded text.
+
+    `model` is the address of a model file, by default that of the folder TOKENIZER_DIR.
+    """
+    loaded = pieces.load_model(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = pieces.encode_documents(read_table(spark, sf_dir, "documents"), loaded)
+    return encoded.select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode(F.col("tokens"), loaded), 256).alias("decoded_sha256"))

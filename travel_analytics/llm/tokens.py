@@ -1,28 +1,31 @@
 """Byte-level BPE: encode texts with a given table of ranks, and decode the ids.
 
 Texts are cut into words by the split pattern of the vocabulary.  Each distinct
-word of a slice of documents is encoded once, by a fold of Spark's higher-order
-functions over its bytes: every step joins the neighbouring pieces whose union
-has the lowest rank in a literal map.  Decoding concatenates the pieces of the
-ids.  Bytes are written as two hexadecimal digits within the expressions.
+word of the corpus is encoded once (see `wordwise`), by a fold of Spark's
+higher-order functions over its bytes: every step joins the neighbouring pieces
+whose union has the lowest rank in a literal map.  Decoding concatenates the
+pieces of the ids.  Bytes are written as two hexadecimal digits within the
+expressions.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 import json
 import zlib
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from travel_analytics.llm import text as words_of
+from travel_analytics.llm.wordwise import encode_words
 
 # The rank map is an array of small maps; a piece's checksum says which one it is in.
 MAPS = 1 << 14
@@ -30,11 +33,8 @@ MAPS = 1 << 14
 # In the fold over a word, a number is a rank times PLACES plus a place; pairs without a rank have NO_PAIR.
 PLACES, NO_PAIR = 1 << 32, 1 << 30
 
-# Bytes of text whose distinct words are encoded together.
-SLICE_BYTES = 6 << 20
-
-# Words encoded beforehand: the most frequent ones of so many documents at most.
-FREQUENT_WORDS, FREQUENT_DOCUMENTS = 400_000, 20_000
+# Words of more bytes are encoded with a heap instead of the fold.
+LONG_WORD = 200
 
 # The parts of a letter run that stay with an apostrophe before it.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -145,9 +145,8 @@ def _merged_word(word: Column, maps: Column) -> Column:
             F.slice(pieces, at + 3, digits))
 
     def step(pieces: Column, _: Column) -> Column:
-        lowest = F.array_min(F.transform(pieces, lambda piece, at: piece.bitwiseAND(-PLACES) + at))
-        return _with_value(lowest, lambda low: F.when(low >= NO_PAIR * PLACES, pieces).otherwise(
-            _with_value(low.bitwiseAND(PLACES - 1).cast("int"), lambda at: join(pieces, at))))
+        return _with_value(F.array_min(pieces), lambda low: F.when(low >= NO_PAIR * PLACES, pieces).otherwise(
+            _with_value((F.array_position(pieces, low) - 1).cast("int"), lambda at: join(pieces, at))))
 
     digits = F.length(word)
     start = F.concat(
@@ -162,100 +161,53 @@ def _merged_word(word: Column, maps: Column) -> Column:
     return _with_value(rank(word), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(merged))
 
 
-def _word_table(part: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes], np.ndarray]:
-    """The distinct words of some texts.
-
-    Returns the hash of each, which of them stands at each place, the first place
-    of each text, the words themselves and how often each occurs.
-    """
-    data, start, end, first = split_words(part)
-    if not len(start):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), first, [], np.zeros(0, np.int64)
-    hashes = words_of.run_hashes(data, start, end, words_of.EXACT_CASE)
-    known, at, place, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-    raw = data.tobytes()
-    words = [raw[a:b] for a, b in zip(start[at].tolist(), end[at].tolist())]
-    return known, place, first, words, count
-
-
-def _frequent(documents: DataFrame, ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Encoded words that are frequent in a bounded sample: sorted hashes, bounds and ids.
-
-    Only the running time depends on them; all other words are encoded where they occur.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in words_of.slices(batches, most=SLICE_BYTES):
-            known, _, _, words, counts = _word_table(part.column(0))
-            yield pa.RecordBatch.from_pydict({"hash": known.view(np.int64), "n": counts,
-                                              "word": [w.hex().upper() for w in words]})
-
-    share = min(1.0, FREQUENT_DOCUMENTS / max(1, documents.count()))
-    words = (documents.select("text").sample(share, 7).mapInArrow(count, "hash long, n long, word string")
-             .groupBy("hash").agg(F.sum("n").alias("n"), F.first("word").alias("word"))
-             .where("n > 2").limit(FREQUENT_WORDS))
-    rows = words.repartition(words.sparkSession.sparkContext.defaultParallelism * 2).select(
-        "hash", encode_word(F.col("word"), ranks).alias("ids")).toArrow()
-    rows = rows.combine_chunks()
-    hashes = rows["hash"].to_numpy().view(np.uint64)
-    by = np.argsort(hashes)  # the column is signed
-    ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(
-        c.cast(pa.list_(pa.int32())) for c in rows["ids"].chunks)]).take(pa.array(by))
-    size = ids.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    return hashes[by], np.concatenate([[0], np.cumsum(size)]), ids.flatten().to_numpy().astype(np.int32)
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of a word, with a heap of pairs: for long words, which the fold would copy at every step."""
+    end = list(range(1, len(word) + 1))  # where the piece that begins at a place ends; 0 if none does
+    before = list(range(-1, len(word)))
+    pairs = [(rank, i, i + 2) for i in range(len(word) - 1) if (rank := ranks.get(word[i:i + 2])) is not None]
+    heapq.heapify(pairs)
+    while pairs:
+        _, first, last = heapq.heappop(pairs)
+        middle = end[first]
+        if not middle or middle == len(word) or end[middle] != last:
+            continue  # one of the two was joined with another piece meanwhile
+        end[first], end[middle], before[last] = last, 0, first
+        for a, b in ((before[first], last), (first, end[last] if last < len(word) else 0)):
+            if a >= 0 and b and (rank := ranks.get(word[a:b])) is not None:
+                heapq.heappush(pairs, (rank, a, b))
+    return [ranks[word[i:e]] for i, e in enumerate(end) if e]
 
 
 def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """doc_id and tokens (an array of ids) of every whole text.
 
     `documents` has doc_id and text; other columns are ignored.  Null and empty
-    texts have no tokens.  Special tokens are ordinary text.
+    texts have no tokens.  Special tokens are ordinary text.  Repeated rows stay
+    as often as they occur.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(_frequent(documents, ranks))
-    kind = documents.schema["doc_id"].dataType.simpleString()
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row a slice: each place's word, numbered with the frequent ones first, and the others."""
-        frequent = shared.value[0]
-        for part in words_of.slices(batches, most=SLICE_BYTES):
-            known, place, first, words, _ = _word_table(part.column(1))
-            at = np.minimum(np.searchsorted(frequent, known), max(0, len(frequent) - 1))
-            hit = frequent[at] == known if len(frequent) else np.zeros(len(known), bool)
-            number = np.where(hit, at, len(frequent) + np.cumsum(~hit) - 1).astype(np.int32)
-            others = [words[i].hex().upper() for i in np.flatnonzero(~hit).tolist()]
-            yield pa.RecordBatch.from_pydict({
-                "doc_ids": pa.array([part.column(0).to_pylist()], pa.list_(part.schema.field(0).type)),
-                "first": [first.astype(np.int32).tobytes()], "places": [number[place].tobytes()],
-                "others": pa.array([others], pa.list_(pa.string()))})
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, bounds, ids = shared.value
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1)
-                first, places = (np.frombuffer(row.column(k)[0].as_py(), np.int32) for k in (1, 2))
-                others = row.column(3).flatten()
-                size = others.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-                begin = np.concatenate([bounds[:-1], len(ids) + np.cumsum(size) - size])
-                size = np.concatenate([np.diff(bounds), size])
-                table = np.concatenate([ids, others.flatten().to_numpy(zero_copy_only=False).astype(np.int32)])
-                length = size[places]
-                ends = np.concatenate([[0], np.cumsum(length)])
-                at = np.repeat(begin[places] - ends[:-1], length) + np.arange(ends[-1])
-                yield pa.RecordBatch.from_arrays(
-                    [row.column(0).flatten(),
-                     pa.ListArray.from_arrays(ends[first].astype(np.int32), table[at])], ["doc_id", "tokens"])
-
-    return (documents.select("doc_id", "text")
-            .mapInArrow(cut, f"doc_ids array<{kind}>, first binary, places binary, others array<string>")
-            .select("doc_ids", "first", "places",
-                    F.transform("others", lambda word: encode_word(word, ranks)).alias("others"))
-            .mapInArrow(assemble, f"doc_id {kind}, tokens array<int>"))
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+
+    def encode(words: pa.Array) -> pa.Array:
+        size = pc.binary_length(words).to_numpy(zero_copy_only=False)
+        ids: list[list[int] | None] = [None] * len(words)
+        for i in np.flatnonzero(size > LONG_WORD).tolist():
+            ids[i] = merge_long(words[i].as_py().encode(), shared.value)
+        return pa.array(ids, pa.list_(pa.int32()))
+
+    return encode_words(documents, split_words, encode,
+                        lambda word: _with_value(F.hex(word), lambda digits: encode_word(digits, ranks)))
 
 
 def decode(tokens: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes of an array of ids: the pieces of the vocabulary, one behind the other."""
-    pieces = [""] * (max(ranks.values(), default=-1) + 1)
+    pieces = [b""] * (max(ranks.values(), default=-1) + 1)
     for piece, rank in ranks.items():
-        pieces[rank] = piece.hex()
-    table = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
+        pieces[rank] = piece
+    return decode_pieces(tokens, pieces)
+
+
+def decode_pieces(tokens: Column, pieces: list[bytes]) -> Column:
+    """The pieces that an array of ids names, one behind the other, as bytes."""
+    table = F.from_json(F.lit(json.dumps([piece.hex() for piece in pieces])), "array<string>")
     return F.unhex(F.array_join(F.transform(tokens, lambda t: F.get(table, t)), ""))

@@ -67,14 +67,13 @@ def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
     `documents` has doc_id and text; other columns are ignored.  Null and empty
     texts have no tokens.  Repeated rows stay as often as they occur.
     """
-    def encode(words: pa.Array) -> pa.Array:
+    def segment(words: list[str]) -> list[list[int]]:
         processor = _processor(model)
-        # The library puts a mark before each text, which is the word's first one.
-        ids = processor.encode([word[1:] for word in words.to_pylist()], num_threads=1)
         mark = [processor.piece_to_id(MARK)]
-        return pa.array([own or mark for own in ids], pa.list_(pa.int32()))
+        # The library puts a mark before each text, which is the word's first one.
+        return [ids or mark for ids in processor.encode([word[1:] for word in words], num_threads=1)]
 
-    return encode_words(documents, split_marked, encode)
+    return encode_words(documents, split_marked, segment)
 
 
 def decode(tokens: Column, model: bytes) -> Column:

@@ -18,7 +18,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
@@ -188,15 +187,14 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
-    def encode(words: pa.Array) -> pa.Array:
-        size = pc.binary_length(words).to_numpy(zero_copy_only=False)
-        ids: list[list[int] | None] = [None] * len(words)
-        for i in np.flatnonzero(size > LONG_WORD).tolist():
-            ids[i] = merge_long(words[i].as_py().encode(), shared.value)
-        return pa.array(ids, pa.list_(pa.int32()))
+    def segment(words: list[str]) -> list[list[int]]:
+        return [merge_long(word.encode(), shared.value) for word in words]
 
-    return encode_words(documents, split_words, encode,
-                        lambda word: _with_value(F.hex(word), lambda digits: encode_word(digits, ranks)))
+    def encode(word: Column) -> Column:
+        return F.when(F.octet_length(word) <= LONG_WORD,
+                      _with_value(F.hex(word), lambda digits: encode_word(digits, ranks)))
+
+    return encode_words(documents, split_words, segment, encode)
 
 
 def decode(tokens: Column, ranks: dict[bytes, int]) -> Column:

@@ -16,6 +16,7 @@ that makes up a third of the corpus is no more work than others.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 
@@ -29,7 +30,10 @@ from pyspark.sql import functions as F
 from travel_analytics.llm import text as words_of
 
 # Bytes of text in a slice, and bytes of text for each part of the word table.
-SLICE_BYTES, PART_BYTES = 8 << 20, 8 << 20
+SLICE_BYTES, PART_BYTES = 24 << 20, 8 << 20
+
+# Texts whose ids are put together at once.
+TEXTS = 1000
 
 # Cuts texts: the bytes, where each word begins and ends in them, and each text's first word.
 Split = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
@@ -43,33 +47,35 @@ def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(start), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(gathered))
 
 
-def _packed(batch: pa.RecordBatch) -> bytes:
+def _packed(*columns: pa.Array) -> bytes:
+    batch = pa.RecordBatch.from_arrays(list(columns), [str(i) for i in range(len(columns))])
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
         out.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
 
-def _unpacked(body: pa.Scalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(body.as_buffer()).read_next_batch()
+def _unpacked(body: pa.Scalar) -> list[pa.Array]:
+    return pa.ipc.open_stream(body.as_buffer()).read_next_batch().columns
 
 
-def _numbered(parts: list[tuple]) -> pa.RecordBatch:
-    """Texts as lists of words, where each distinct word is stored once, frequent ones first."""
+def _numbered(parts: list[tuple]) -> tuple[bytes, bytes]:
+    """Texts as numbers of words, and the distinct words, the frequent ones first."""
     hashes = np.concatenate([p[1] for p in parts])
     known, at, place = np.unique(hashes, return_index=True, return_inverse=True)
     times = np.bincount(place, weights=np.concatenate([p[3] for p in parts]), minlength=len(known))
     by = np.argsort(-times, kind="stable")
-    number = np.empty(len(by), np.int32)
-    number[by] = np.arange(len(by), dtype=np.int32)
-    ends, places = np.cumsum([0, *(len(p[1]) for p in parts)]), []
+    number = np.empty(len(by), np.uint32)
+    number[by] = np.arange(len(by), dtype=np.uint32)
+    ends, numbers = np.cumsum([0, *(len(p[1]) for p in parts)]), []
     for k, p in enumerate(parts):
-        places.append(number[place[ends[k]:ends[k + 1]]][p[4]])
+        numbers.append(number[place[ends[k]:ends[k + 1]]][p[4]])
+    numbers = np.concatenate(numbers)
+    bounds = pa.array(np.cumsum(np.concatenate([[0], *(np.diff(p[5]) for p in parts)]), dtype=np.int32))
+    # The low bytes apart from the others, which compress well.
+    low, high = (pa.ListArray.from_arrays(bounds, pa.array(n)) for n in (numbers.astype(np.uint8), numbers >> 8))
     words = pa.concat_arrays([p[2] for p in parts]).take(pa.array(at[by]))
-    count = np.concatenate([[0], *(np.diff(p[5]) for p in parts)])
-    listed = pa.ListArray.from_arrays(np.cumsum(count).astype(np.int32), pa.DictionaryArray.from_arrays(
-        pa.array(np.concatenate(places)), words))
-    return pa.RecordBatch.from_arrays([pa.concat_arrays([p[0] for p in parts]), listed], ["doc_id", "words"])
+    return _packed(pa.concat_arrays([p[0] for p in parts]), low, high), _packed(words)
 
 
 def _shares(words: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,12 +86,12 @@ def _shares(words: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
 
 
-def encode_words(documents: DataFrame, split: Split, encode: Callable[[pa.Array], pa.Array],
-                 rest: Callable[[Column], Column] | None = None) -> DataFrame:
+def encode_words(documents: DataFrame, split: Split, segment: Callable[[list[str]], list[list[int]]],
+                 encode: Callable[[Column], Column] = lambda word: F.lit(None)) -> DataFrame:
     """doc_id and tokens (an array of ids) of every whole text.
 
-    `split` cuts texts into words.  `encode` takes distinct words and returns the
-    ids of each; where it returns null, the expression `rest` of the word decides.
+    `split` cuts texts into words.  The expression `encode` makes an array of ids
+    of a word; where it is null, `segment` does, for many words at once.
     """
     columns = documents.select("doc_id", "text")
     kind = columns.schema["doc_id"].dataType.simpleString()
@@ -93,10 +99,11 @@ def encode_words(documents: DataFrame, split: Split, encode: Callable[[pa.Array]
     count = max(documents.sparkSession.sparkContext.defaultParallelism, math.ceil(size / PART_BYTES))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, made, parts, held = (TaskContext.get().partitionId() << 32), 0, [], 0
+        number, parts, held = TaskContext.get().partitionId() << 32, [], 0
 
         def row() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"slice": [first + made], "body": [_packed(_numbered(parts))]})
+            texts, words = _numbered(parts)
+            return pa.RecordBatch.from_pydict({"slice": [number], "texts": [texts], "words": [words]})
 
         for part in words_of.slices(batches):
             data, start, end, begins = split(part.column(1))
@@ -107,14 +114,14 @@ def encode_words(documents: DataFrame, split: Split, encode: Callable[[pa.Array]
             held += len(data)
             if held >= SLICE_BYTES:
                 yield row()
-                made, parts, held = made + 1, [], 0
+                number, parts, held = number + 1, [], 0
         if parts:
             yield row()
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for own, body in zip(batch.column(0), batch.column(1)):
-                words = _unpacked(body).column(1).values.dictionary
+            for own, body in zip(batch.column(0), batch.column(2)):
+                words = _unpacked(body)[0]
                 order, bounds = _shares(words, count)
                 filled = np.flatnonzero(np.diff(bounds))
                 yield pa.RecordBatch.from_arrays(
@@ -122,16 +129,14 @@ def encode_words(documents: DataFrame, split: Split, encode: Callable[[pa.Array]
                      pa.ListArray.from_arrays(bounds[np.append(filled, count)].astype(np.int32),
                                               words.take(pa.array(order)))], ["part", "slice", "words"])
 
-    def distinct(table: pa.Table) -> pa.Table:
-        words = pa.chunked_array([c.flatten() for c in table["words"].chunks], pa.string()).unique()
-        return pa.table({"part": pa.array([table["part"][0].as_py()] * len(words), pa.int32()), "word": words,
-                         "ids": encode(words).cast(pa.list_(pa.int32()))})
-
     def answered(asked: pa.Table, known: pa.Table) -> pa.Table:
-        asked, known = asked.combine_chunks(), known.combine_chunks()
-        words = asked["words"].combine_chunks()
-        at = pc.index_in(words.flatten(), value_set=known["word"])
-        ids = known["ids"].combine_chunks().take(at)
+        words, ids = asked["words"].combine_chunks(), known["ids"].combine_chunks()
+        if ids.null_count:
+            missing = ids.is_null().to_numpy(zero_copy_only=False)
+            found = pa.array(segment(known["word"].filter(pa.array(missing)).to_pylist()), ids.type)
+            at = np.where(missing, len(ids) + np.cumsum(missing) - 1, np.arange(len(ids)))
+            ids = pa.concat_arrays([ids, found]).take(pa.array(at))
+        ids = ids.take(pc.index_in(words.flatten(), value_set=known["word"].combine_chunks()))
         length = ids.value_lengths()
         ends = np.concatenate([[0], np.cumsum(length.to_numpy(zero_copy_only=False), dtype=np.int64)])
         bounds = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))])
@@ -140,31 +145,29 @@ def encode_words(documents: DataFrame, split: Split, encode: Callable[[pa.Array]
                          "ids": pa.ListArray.from_arrays(ends[bounds].astype(np.int32), ids.flatten())})
 
     def assembled(slices: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = _unpacked(slices["body"][0])
-        listed = texts.column(1)
-        words = listed.values
         answers = answers.sort_by("part")
-        order, _ = _shares(words.dictionary, count)
-        size = np.zeros(len(order), np.int64)
-        dealt = pa.concat_arrays([pa.array([], pa.int32()), *(c.flatten() for c in answers["sizes"].chunks)])
-        size[order] = dealt.to_numpy()
-        ids = pa.concat_arrays([pa.array([], pa.int32()), *(c.flatten() for c in answers["ids"].chunks)]).to_numpy()
-        begin = np.zeros(len(order), np.int64)
-        begin[order] = np.cumsum(size[order]) - size[order]
-        places = words.indices.to_numpy()
-        length = size[places]
-        ends = np.concatenate([[0], np.cumsum(length)])
-        at = np.repeat(begin[places] - ends[:-1], length) + np.arange(ends[-1])
-        return pa.table({"doc_id": texts.column(0), "tokens": pa.ListArray.from_arrays(
-            ends[listed.offsets.to_numpy()].astype(np.int32), ids[at])})
+        doc_ids, low, high = _unpacked(slices["texts"][0])
+        order, _ = _shares(_unpacked(slices["words"][0])[0], count)
+        sizes, ids = (pa.concat_arrays([pa.array([], pa.int32()), *(c.flatten() for c in answers[name].chunks)])
+                      .to_numpy() for name in ("sizes", "ids"))
+        size, begin = np.zeros(len(order), np.int32), np.zeros(len(order), np.int64)
+        size[order], begin[order] = sizes, np.cumsum(sizes, dtype=np.int64) - sizes
+        bounds, tokens, count_of = low.offsets.to_numpy(), [], [0]
+        for a, b in itertools.pairwise([*range(0, len(doc_ids), TEXTS), len(doc_ids)]):
+            places = (high.values.to_numpy()[bounds[a]:bounds[b]] << 8) | low.values.to_numpy()[bounds[a]:bounds[b]]
+            length = size[places]
+            ends = np.concatenate([[0], np.cumsum(length, dtype=np.int64)])
+            tokens.append(ids[np.repeat(begin[places] - ends[:-1], length) + np.arange(ends[-1])])
+            count_of.append(np.diff(ends[bounds[a:b + 1] - bounds[a]]))
+        return pa.table({"doc_id": doc_ids, "tokens": pa.ListArray.from_arrays(
+            np.cumsum(np.hstack(count_of), dtype=np.int32), np.concatenate([np.zeros(0, np.int32), *tokens]))})
 
     # Both uses of a repartitioned table read all its columns, so that it is shuffled once.
-    slices = columns.mapInArrow(cut, "slice long, body binary").repartition("slice")
-    asked = slices.mapInArrow(listed, "part int, slice long, words array<string>").repartitionById(
-        count, F.col("part"))
-    known = asked.groupBy("part").applyInArrow(distinct, "part int, word string, ids array<int>")
-    if rest:
-        known = known.withColumn("ids", F.coalesce("ids", rest(F.col("word"))))
+    slices = columns.mapInArrow(cut, "slice long, texts binary, words binary").repartition("slice")
+    asked = slices.mapInArrow(listed, "part int, slice long, words array<string>").repartition(count, "part")
+    known = (asked.select("part", "slice", F.explode("words").alias("word"))
+             .groupBy("part", "word").agg(F.min("slice").alias("slice"))
+             .select("part", "slice", "word", encode(F.col("word")).cast("array<int>").alias("ids")))
     answers = asked.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(
         answered, "part int, slice long, sizes array<int>, ids array<int>")
     return slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(

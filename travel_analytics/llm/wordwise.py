@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from travel_analytics.llm import text as words_of
 
@@ -59,8 +60,22 @@ def _unpacked(body: pa.Scalar) -> list[pa.Array]:
     return pa.ipc.open_stream(body.as_buffer()).read_next_batch().columns
 
 
-def _numbered(parts: list[tuple]) -> tuple[bytes, bytes]:
-    """Texts as numbers of words, and the distinct words, the frequent ones first."""
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^32, all first bytes together and so on, which compress well."""
+    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _from_planes(data: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
+def _numbered(parts: list[tuple], count: int) -> tuple[bytes, bytes, pa.Array, np.ndarray]:
+    """Texts as numbers of words, frequent ones first, and the distinct words.
+
+    Returns the texts, the part of the word table where each word belongs, the
+    words in the order of these parts, and where each part begins.
+    """
     hashes = np.concatenate([p[1] for p in parts])
     known, at, place = np.unique(hashes, return_index=True, return_inverse=True)
     times = np.bincount(place, weights=np.concatenate([p[3] for p in parts]), minlength=len(known))
@@ -72,18 +87,12 @@ def _numbered(parts: list[tuple]) -> tuple[bytes, bytes]:
         numbers.append(number[place[ends[k]:ends[k + 1]]][p[4]])
     numbers = np.concatenate(numbers)
     bounds = pa.array(np.cumsum(np.concatenate([[0], *(np.diff(p[5]) for p in parts)]), dtype=np.int32))
-    # The low bytes apart from the others, which compress well.
     low, high = (pa.ListArray.from_arrays(bounds, pa.array(n)) for n in (numbers.astype(np.uint8), numbers >> 8))
-    words = pa.concat_arrays([p[2] for p in parts]).take(pa.array(at[by]))
-    return _packed(pa.concat_arrays([p[0] for p in parts]), low, high), _packed(words)
-
-
-def _shares(words: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """In which order words are dealt to the parts of the word table, and where each part begins."""
-    data, bounds = words_of.utf8(words)
-    part = words_of.run_hashes(data, bounds[:-1], bounds[1:], words_of.EXACT_CASE) % np.uint64(parts)
-    order = np.argsort(part, kind="stable")
-    return order, np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+    share = (known[by] % np.uint64(count)).astype(np.int32)
+    order = np.argsort(share, kind="stable")
+    return (_packed(pa.concat_arrays([p[0] for p in parts]), low, high), _packed(pa.array(share)),
+            pa.concat_arrays([p[2] for p in parts]).take(pa.array(at[by][order])),
+            np.searchsorted(share[order], np.arange(count + 1)))
 
 
 def encode_words(documents: DataFrame, split: Split, segment: Callable[[list[str]], list[list[int]]],
@@ -99,11 +108,18 @@ def encode_words(documents: DataFrame, split: Split, segment: Callable[[list[str
     count = max(documents.sparkSession.sparkContext.defaultParallelism, math.ceil(size / PART_BYTES))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, parts, held = TaskContext.get().partitionId() << 32, [], 0
-
-        def row() -> pa.RecordBatch:
-            texts, words = _numbered(parts)
-            return pa.RecordBatch.from_pydict({"slice": [number], "texts": [texts], "words": [words]})
+        """A row for each slice, under a negative key, and one for its words in each part, under the part."""
+        key, parts, held = -1 - (TaskContext.get().partitionId() << 32), [], 0
+
+        def rows() -> pa.RecordBatch:
+            texts, shares, words, bounds = _numbered(parts, count)
+            filled = np.flatnonzero(np.diff(bounds))
+            none = [None] * len(filled)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([key, *filled.tolist()]), pa.array([key] * (len(filled) + 1)),
+                 pa.array([texts, *none], pa.binary()), pa.array([shares, *none], pa.binary()),
+                 pa.ListArray.from_arrays(np.append(0, bounds[np.append(filled, count)]).astype(np.int32), words)],
+                ["key", "slice", "texts", "shares", "words"])
 
         for part in words_of.slices(batches):
             data, start, end, begins = split(part.column(1))
@@ -113,62 +129,64 @@ def encode_words(documents: DataFrame, split: Split, segment: Callable[[list[str
                           place.astype(np.int32), begins))
             held += len(data)
             if held >= SLICE_BYTES:
-                yield row()
-                number, parts, held = number + 1, [], 0
+                yield rows()
+                key, parts, held = key - 1, [], 0
         if parts:
-            yield row()
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for own, body in zip(batch.column(0), batch.column(2)):
-                words = _unpacked(body)[0]
-                order, bounds = _shares(words, count)
-                filled = np.flatnonzero(np.diff(bounds))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(filled.astype(np.int32)), pa.array([own.as_py()] * len(filled), pa.int64()),
-                     pa.ListArray.from_arrays(bounds[np.append(filled, count)].astype(np.int32),
-                                              words.take(pa.array(order)))], ["part", "slice", "words"])
+            yield rows()
 
     def answered(asked: pa.Table, known: pa.Table) -> pa.Table:
+        """For each slice the numbers of ids of its words in a part, and the ids."""
+        names = ["key", "part", "sizes", "ids"]
+        if asked["key"][0].as_py() < 0:
+            return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.binary())], names)
         words, ids = asked["words"].combine_chunks(), known["ids"].combine_chunks()
         if ids.null_count:
             missing = ids.is_null().to_numpy(zero_copy_only=False)
-            found = pa.array(segment(known["word"].filter(pa.array(missing)).to_pylist()), ids.type)
+            found = segment(known["word"].filter(pa.array(missing)).to_pylist())
+            found = pa.ListArray.from_arrays(
+                np.cumsum([0, *map(len, found)], dtype=np.int32),
+                np.fromiter(itertools.chain.from_iterable(found), np.int32))
             at = np.where(missing, len(ids) + np.cumsum(missing) - 1, np.arange(len(ids)))
-            ids = pa.concat_arrays([ids, found]).take(pa.array(at))
+            ids = pa.concat_arrays([ids, found.cast(ids.type)]).take(pa.array(at))
         ids = ids.take(pc.index_in(words.flatten(), value_set=known["word"].combine_chunks()))
-        length = ids.value_lengths()
-        ends = np.concatenate([[0], np.cumsum(length.to_numpy(zero_copy_only=False), dtype=np.int64)])
-        bounds = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))])
-        return pa.table({"part": asked["part"], "slice": asked["slice"],
-                         "sizes": pa.ListArray.from_arrays(bounds.astype(np.int32), length),
-                         "ids": pa.ListArray.from_arrays(ends[bounds].astype(np.int32), ids.flatten())})
+        size, flat = ids.value_lengths().to_numpy(), ids.flatten().to_numpy()
+        own = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])
+        ends = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])[own]
+        sizes = [_planes(size[a:b]) for a, b in itertools.pairwise(own.tolist())]
+        packed = [_planes(flat[a:b]) for a, b in itertools.pairwise(ends.tolist())]
+        return pa.table([asked["slice"], asked["key"], pa.array(sizes, pa.binary()), pa.array(packed, pa.binary())],
+                        names)
 
     def assembled(slices: pa.Table, answers: pa.Table) -> pa.Table:
+        names = ["doc_id", "tokens"]
+        if slices["key"][0].as_py() >= 0:
+            return pa.table([pa.array([], id_type), pa.array([], pa.list_(pa.int32()))], names)
         answers = answers.sort_by("part")
         doc_ids, low, high = _unpacked(slices["texts"][0])
-        order, _ = _shares(_unpacked(slices["words"][0])[0], count)
-        sizes, ids = (pa.concat_arrays([pa.array([], pa.int32()), *(c.flatten() for c in answers[name].chunks)])
-                      .to_numpy() for name in ("sizes", "ids"))
+        order = np.argsort(_unpacked(slices["shares"][0])[0].to_numpy(), kind="stable")
+        sizes, ids = (np.concatenate([np.zeros(0, np.uint32), *map(_from_planes, answers[name])])
+                      for name in ("sizes", "ids"))
         size, begin = np.zeros(len(order), np.int32), np.zeros(len(order), np.int64)
         size[order], begin[order] = sizes, np.cumsum(sizes, dtype=np.int64) - sizes
-        bounds, tokens, count_of = low.offsets.to_numpy(), [], [0]
+        bounds, tokens, counts = low.offsets.to_numpy(), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
         for a, b in itertools.pairwise([*range(0, len(doc_ids), TEXTS), len(doc_ids)]):
             places = (high.values.to_numpy()[bounds[a]:bounds[b]] << 8) | low.values.to_numpy()[bounds[a]:bounds[b]]
             length = size[places]
             ends = np.concatenate([[0], np.cumsum(length, dtype=np.int64)])
-            tokens.append(ids[np.repeat(begin[places] - ends[:-1], length) + np.arange(ends[-1])])
-            count_of.append(np.diff(ends[bounds[a:b + 1] - bounds[a]]))
-        return pa.table({"doc_id": doc_ids, "tokens": pa.ListArray.from_arrays(
-            np.cumsum(np.hstack(count_of), dtype=np.int32), np.concatenate([np.zeros(0, np.int32), *tokens]))})
-
-    # Both uses of a repartitioned table read all its columns, so that it is shuffled once.
-    slices = columns.mapInArrow(cut, "slice long, texts binary, words binary").repartition("slice")
-    asked = slices.mapInArrow(listed, "part int, slice long, words array<string>").repartition(count, "part")
-    known = (asked.select("part", "slice", F.explode("words").alias("word"))
-             .groupBy("part", "word").agg(F.min("slice").alias("slice"))
-             .select("part", "slice", "word", encode(F.col("word")).cast("array<int>").alias("ids")))
-    answers = asked.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(
-        answered, "part int, slice long, sizes array<int>, ids array<int>")
-    return slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
+            at = np.repeat(begin[places] - ends[:-1], length) + np.arange(ends[-1])
+            tokens.append(ids[at].astype(np.int32))
+            counts.append(np.diff(ends[bounds[a:b + 1] - bounds[a]]))
+        return pa.table([doc_ids, pa.ListArray.from_arrays(
+            np.cumsum(np.concatenate(counts), dtype=np.int32), np.concatenate(tokens))], names)
+
+    id_type = to_arrow_type(columns.schema["doc_id"].dataType)
+    slices = columns.mapInArrow(cut, "key long, slice long, texts binary, shares binary, words array<string>"
+                                ).repartition(count, "key")
+    # All uses of `slices` read every column, else it would be shuffled once for each.
+    unused = [F.min("slice").alias("slice"), F.count("texts").alias("texts"), F.count("shares").alias("shares")]
+    known = (slices.withColumn("word", F.explode_outer("words")).groupBy("key", "word").agg(*unused)
+             .withColumn("ids", encode(F.col("word")).cast("array<int>")))
+    answers = slices.groupBy("key").cogroup(known.groupBy("key")).applyInArrow(
+        answered, "key long, part long, sizes binary, ids binary")
+    return slices.groupBy("key").cogroup(answers.groupBy("key")).applyInArrow(
         assembled, f"doc_id {kind}, tokens array<int>")

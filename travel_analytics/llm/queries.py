@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travel_analytics.llm import (fluency, languages, licenses, phrases, pieces, quality, secrets,
-                                  similarity, tokens, vectors, warc)
+                                  similarity, tokens, vectors, warc, whitening)
 from travel_analytics.llm.storage import stored
 from travel_analytics.sources.tables import read_table
 
@@ -114,3 +114,18 @@ def piece_digests(spark: SparkSession, sf_dir: str, model: str | None = None) ->
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(pieces.decode(F.col("tokens"), loaded), 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector along the four main components of the distinct ones, each with a variance of one.
+
+    `deviation` is null where it needs more than 64 bits.
+    """
+    points = stored(whitening.grid_points(read_table(spark, sf_dir, "embeddings")), "grid-points")
+    model = whitening.fit(points)
+    shares = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return whitening.whiten(points, model).select(
+        "vec_id", "component", F.lit(model.count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        F.get(shares, F.col("component") - 1).alias("explained"),
+        F.lit(model.error).cast("double").alias("identity_error"))

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from travel_analytics.llm import (fluency, languages, licenses, phrases, pieces, quality, secrets,
-                                  similarity, tokens, vectors, warc, whitening)
+from travel_analytics.llm import (collocations, fluency, languages, licenses, phrases, pieces, quality,
+                                  secrets, similarity, tokens, vectors, warc, whitening)
 from travel_analytics.llm.storage import stored
 from travel_analytics.sources.tables import read_table
 
@@ -129,3 +129,10 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("deviation").try_cast("long").alias("deviation"), "whitened",
         F.get(shares, F.col("component") - 1).alias("explained"),
         F.lit(model.error).cast("double").alias("identity_error"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    phrases_found = stored(collocations.frequent_phrases(read_table(spark, sf_dir, "documents")), "frequent-phrases")
+    return collocations.first_of_each_language(collocations.collocations(phrases_found), 2000).select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -28,10 +28,10 @@ SUPPORT, LONGEST = 100, 5
 SHARDS = 8
 
 # Bits that mark the keys of frequent phrases.
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 26
 
 # Phrases that a task counts together before it passes them on.
-COUNTED = 2_000_000
+COUNTED = 800_000
 
 _BREAK = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])
 _WORD = ~_BREAK & ~np.isin(np.arange(256), [0x20, 0x09])

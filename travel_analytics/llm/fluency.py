@@ -24,7 +24,7 @@ ORDER = 3
 BACKOFF = 0.4
 
 # Bytes of text in a chunk.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 5 << 20
 
 # N-grams are told apart by 40 bits besides those of their partition.
 KEY_BYTES = 5

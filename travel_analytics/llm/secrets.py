@@ -1,15 +1,21 @@
 """Secret scan: known patterns, and random strings told apart by character Markov models.
 
 Two models hold how likely each character follows another in random strings and
-in ordinary words.  A long token whose characters are likelier under the first
-is reported even where no pattern names it.
+in ordinary identifiers.  A long token whose characters are likelier under the first
+is reported even where no pattern names it.  Both are trained from labelled samples:
+drawn strings, and words of the corpus, alone and joined as in paths, variable names
+and the like.  How much likelier a token has to be is set with samples that were held
+out.
 """
 
 from __future__ import annotations
 
 import re
 import string
+from collections import Counter
 from collections.abc import Iterator
+from random import Random
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +39,26 @@ _HEX = np.isin(np.arange(256), [ord(c) for c in "0123456789abcdef"])
 _CODE = np.zeros(256, np.int64)
 _CODE[[ord(c) for c in _SIGNS]] = np.arange(1, len(_SIGNS) + 1)
 
-# Ordinary words are taken from so many documents at most, random strings are drawn.
-SAMPLE_DOCUMENTS, RANDOM_STRINGS = 4000, 4000
+# Small letters, capitals, digits, signs and the border.
+_KIND = np.array([4, *([0] * 26), *([1] * 26), *([2] * 10), *([3] * 5)])
+_KINDS = np.eye(5)[_KIND]
 
-# A token is random when it is so much likelier, in natural logarithms a character.
-MIN_RATIO = 0.7
+# Ordinary words are the most frequent ones of so many documents at most.
+SAMPLE_DOCUMENTS, SAMPLE_WORDS = 4000, 20_000
+
+# Samples of each label that are drawn.
+SAMPLES = 6000
+
+# A token is random when it is so much likelier, in natural logarithms a character; more where
+# held-out ordinary samples need it, of which this share may be reported.
+MIN_RATIO, FALSE_ALARMS = 0.3, 0.0005
+
+
+class Model(NamedTuple):
+    """The log-likelihood ratio of each pair of characters, and the least mean of a random token."""
+
+    ratios: np.ndarray
+    least: float
 
 
 def _counts(tokens: list[bytes]) -> np.ndarray:
@@ -47,49 +68,74 @@ def _counts(tokens: list[bytes]) -> np.ndarray:
     return np.bincount(codes[:-1] * size + codes[1:], minlength=size * size).reshape(size, size)
 
 
-def train(random: list[bytes], ordinary: np.ndarray) -> np.ndarray:
-    """The log-likelihood ratio of each pair of characters, from random strings and word counts."""
+def ratio(token: bytes, ratios: np.ndarray) -> float:
+    """How much likelier a token is as a random string, a character."""
+    codes = _CODE[np.frombuffer(token, np.uint8)]
+    return float(ratios[codes[:-1], codes[1:]].mean()) if len(codes) > 1 else 0.0
+
+
+def train(random: list[bytes], ordinary: list[bytes]) -> Model:
+    """Learn from labelled samples; every fifth ordinary one only sets the threshold."""
     def likelihood(counts: np.ndarray) -> np.ndarray:
-        # After a character that is rare in the samples, the next one is as likely as anywhere.
+        # A sixth of each estimate comes from the kinds of the characters, for pairs that the samples lack.
         single = counts.sum(axis=0) + 0.5
-        counts = counts + 5 * single / single.sum()
+        kinds = _KINDS.T @ counts @ _KINDS + 0.5
+        expected = (kinds / kinds.sum(axis=1, keepdims=True))[_KIND][:, _KIND] * single / (single @ _KINDS)[_KIND]
+        counts = counts + (5 + counts.sum(axis=1, keepdims=True) / 5) * expected
         return np.log(counts / counts.sum(axis=1, keepdims=True))
-    return likelihood(_counts(random)) - likelihood(ordinary)
 
+    ratios = likelihood(_counts(random)) - likelihood(_counts([t for i, t in enumerate(ordinary) if i % 5]))
+    held_out = [ratio(t, ratios) for t in ordinary[::5] if len(t) >= MIN_RANDOM]
+    return Model(ratios, max(MIN_RATIO, float(np.quantile(held_out or [0.0], 1 - FALSE_ALARMS)) + 0.05))
 
-def ratio(token: bytes, model: np.ndarray) -> float:
-    """How much likelier a token is as a random string, a character."""
-    codes = _CODE[np.frombuffer(token, np.uint8)]
-    return float(model[codes[:-1], codes[1:]].mean()) if len(codes) > 1 else 0.0
 
+def ordinary_tokens(words: list[str], count: int, draw: Random) -> list[bytes]:
+    """Words joined as in names of variables and files, and dates, numbers and rulers."""
+    def date() -> str:
+        return f"{draw.randint(1990, 2039)}-{draw.randint(1, 12):02}-{draw.randint(1, 28):02}"
+
+    def joined(sign: str, change=str) -> str:
+        return sign.join(change(draw.choice(words)) for _ in range(draw.randint(2, 6)))
 
-def fit(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> np.ndarray:
-    """Train on drawn random strings and the words of a bounded sample of `documents`."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(_SIGNS) + 1,) * 2, np.int64)
+    kinds = [lambda: joined("_"), lambda: joined("-"), lambda: joined("/"), lambda: "/" + joined("/"),
+             lambda: joined("", str.capitalize), lambda: draw.choice(words) + joined("", str.capitalize),
+             lambda: joined("_", str.upper), lambda: joined("_") + str(draw.randint(0, 999)),
+             lambda: joined("/") + "/" + date() + "/" + joined("_"), lambda: joined("=")] if words else []
+    kinds += [lambda: draw.choice("-=_+/") * draw.randint(20, 80), lambda: date() + "T" + date()[5:] + "-0000",
+              lambda: joined("-", lambda _: date()) if words else date() * 2,
+              lambda: draw.choice(["0", "1", "x", "A", "-=", "=-", "_-"]) * draw.randint(20, 60)]
+    return [draw.choice(kinds)().encode("ascii", "ignore") for _ in range(count)]
+
+
+def fit(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Model:
+    """Train on drawn random strings and the words of a bounded sample of `documents`.
+
+    Null and empty texts add nothing; without any words only dates, numbers and
+    rulers are ordinary.
+    """
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in words_of.slices(batches):
             data, bounds = words_of.utf8(part.column(0))
             start, end = words_of.runs(data, bounds, _TOKEN)
             raw = data.tobytes()
             # Words hold letters only; what has digits may be a secret itself.
-            total += _counts([w for a, b in zip(start.tolist(), end.tolist())
-                              if b - a > 2 and (w := raw[a:b]).isalpha()])
-        yield pa.RecordBatch.from_pydict({"at": np.arange(total.size, dtype=np.int32),
-                                          "n": total.ravel()})
+            count = Counter(w for a, b in zip(start.tolist(), end.tolist())
+                            if 2 < b - a < MIN_RANDOM and (w := raw[a:b]).isalpha())
+            yield pa.RecordBatch.from_pydict({"word": pa.array([w.decode() for w in count], pa.string()),
+                                              "n": pa.array(count.values(), pa.int64())})
 
     rows = documents.count()
     chosen = documents.select("text").sample(min(1.0, sample_documents / max(1, rows)), 7)
-    ordinary = np.zeros((len(_SIGNS) + 1) ** 2)
-    for r in chosen.mapInArrow(count, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
-        ordinary[r["at"]] = r.n
-    draw = np.random.default_rng(7)
+    words = [r.word for r in chosen.mapInArrow(split, "word string, n long").groupBy("word")
+             .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(SAMPLE_WORDS).collect()]
+    draw = Random(7)
     alphabets = [string.ascii_letters + string.digits, _SIGNS, string.ascii_uppercase + string.digits,
                  string.ascii_lowercase + string.digits]
-    random = ["".join(draw.choice(list(alphabets[i % 4]), 32)).encode() for i in range(RANDOM_STRINGS)]
-    return train(random, ordinary.reshape((len(_SIGNS) + 1,) * 2))
+    random = ["".join(draw.choices(alphabets[i % 4], k=32)).encode() for i in range(SAMPLES)]
+    return train(random, [w.encode() for w in words] + ordinary_tokens(words, SAMPLES, draw))
 
 
-def find_spans(part: pa.Array, model: np.ndarray, min_ratio: float = MIN_RATIO) -> list[list[tuple]]:
+def find_spans(part: pa.Array, model: Model) -> list[list[tuple]]:
     """For each text its spans (start, kind, end), in code points, sorted."""
     data, bounds = words_of.utf8(part)
     raw = data.tobytes()
@@ -126,16 +172,19 @@ def find_spans(part: pa.Array, model: np.ndarray, min_ratio: float = MIN_RATIO)
     if len(start):
         codes = _CODE[data]
         total = np.zeros(len(data) + 1)
-        np.cumsum(model[codes[:-1], codes[1:]], out=total[1:-1])
-        likelier = (total[end - 1] - total[start]) / (end - start - 1) >= min_ratio
+        np.cumsum(model.ratios[codes[:-1], codes[1:]], out=total[1:-1])
+        likelier = (total[end - 1] - total[start]) / (end - start - 1) >= model.least
         for i, a, b in zip(texts_of(start[likelier]).tolist(), start[likelier].tolist(),
                            end[likelier].tolist()):
             add(i, "random", a, b)
     return [[(a, KINDS[k], b) for a, k, b in sorted(spans)] for spans in found]
 
 
-def scan_secrets(documents: DataFrame, model: np.ndarray) -> DataFrame:
-    """doc_id and spans (start, kind, end, in code points) of every text; null texts have none."""
+def scan_secrets(documents: DataFrame, model: Model) -> DataFrame:
+    """doc_id and spans (start, kind, end, in code points) of every text.
+
+    Null and empty texts have none.  Repeated rows stay as often as they occur.
+    """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64())]))
         for part in words_of.slices(batches):
@@ -149,8 +198,8 @@ def scan_secrets(documents: DataFrame, model: np.ndarray) -> DataFrame:
                                     "spans array<struct<start: long, kind: string, end: long>>")
 
 
-def redact(documents: DataFrame, model: np.ndarray, mark: str = "[secret]") -> DataFrame:
-    """Replace every found span of the column text by `mark`; all rows and columns stay."""
+def redact(documents: DataFrame, model: Model, mark: str = "[secret]") -> DataFrame:
+    """Replace every found span of the column text by `mark`; all rows and columns stay, and null texts too."""
     def clean(text: str | None, spans: list[tuple]) -> str | None:
         parts, last = [], 0
         for a, _, b in spans:

@@ -271,7 +271,9 @@ def test_languages_are_told_apart_on_held_out_texts(spark, none):
     assert languages.identify(none, unlearned).collect() == []
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("at_once", [0, 5, 1000])
+def test_components_of_chains_and_stars(spark, monkeypatch, at_once):
+    monkeypatch.setattr("travel_analytics.llm.components.TASK_LINKS", at_once)
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(100, 140)] + [(201, 200), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert collections.Counter(got.values()) == {0: 51, 100: 40, 200: 2}

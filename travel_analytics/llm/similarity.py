@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from travel_analytics.llm import text as words_of
-from travel_analytics.llm.components import components
+from travel_analytics.llm.components import components, joined
 from travel_analytics.llm.storage import stored
 
 SHINGLE_WORDS = 5
@@ -200,18 +200,6 @@ def search(keys: np.ndarray, begins: np.ndarray, queries: np.ndarray,
     return np.concatenate([none, *found_a]), np.concatenate([none, *found_b])
 
 
-def joined(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of `size` nodes the smallest node that links (a, b) lead to."""
-    least = np.arange(size)
-    while True:
-        before = least.copy()
-        np.minimum.at(least, a, least[b])
-        np.minimum.at(least, b, least[a])
-        least = least[least]
-        if (least == before).all():
-            return least
-
-
 def _text_sets(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The shingles of any number of texts, and where each text's begin."""
     keys, begins, count = [], [np.zeros(1, np.int64)], 0

@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from travel_analytics.session import OUTPUT_DIR_CONF, build_session
+from travel_analytics.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -13,7 +13,6 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         scratch = tempfile.mkdtemp(prefix="travel-tests-")
         session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
-        session.conf.set(OUTPUT_DIR_CONF, scratch + "/outputs")
     yield session
     session.stop()
 

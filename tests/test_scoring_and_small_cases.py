@@ -205,9 +205,9 @@ def test_digest_holds_previous_arrival_across_dates(spark):
 def test_previous_seq_does_not_depend_on_bucket_width(spark):
     log = raw_log(spark, [("2025-08-05", "Tuesday", f"08:{m % 6}0", "1", "1") for m in range(40)])
     for width in (1, 3, 7, 1000):
-        got = {r["seq"]: r["prev_seq"] for r in
-               digests.previous_seq(log.select("route_id", "seq"), width).collect()}
-        assert got == {s: (s - 1 if s > 1 else None) for s in range(1, 41)}
+        got = {r["seq"]: r["previous"] for r in
+               digests.previous_seqs(log.select("route_id", "seq"), 1, width).collect()}
+        assert got == {s: [s - 1] if s > 1 else [] for s in range(1, 41)}
 
 
 def test_baseline_drift_by_month(spark):

@@ -2,9 +2,9 @@
 
 "The row before" a trigger is by seq within a route, across dates and slots.
 A window over a whole route would sort a very busy route in one task, so
-the predecessor is found in two levels instead: inside fixed seq buckets of
-a route (bounded groups), and, for a bucket's first row, from the per-bucket
-maximum of the route's previous non-empty bucket (one small row per bucket).
+the rows before are found in two levels instead: inside fixed seq buckets of
+a route (bounded groups), and, for a bucket's first rows, from the last rows of
+the route's previous non-empty buckets (one small row per bucket).
 The bucket width only changes how work is spread, never the answer.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from travel_analytics.config import DIGEST_TRIGGER_SLOT
+from travel_analytics.config import DIGEST_ROWS, DIGEST_TRIGGER_SLOT
 from travel_analytics.functions.values import strip_ws
 
 # Default seq span of one bucket.  The log's seq is an arrival clock in
@@ -21,17 +21,21 @@ from travel_analytics.functions.values import strip_ws
 DEFAULT_BUCKET_WIDTH = 86_400_000_000
 
 
-def previous_seq(rows: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Add `prev_seq`: the largest seq of the same route below the row's seq (null for the first)."""
+def previous_seqs(rows: DataFrame, count: int = 1, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Add `previous`: up to `count` of the route's largest seqs below the row's seq, in rising order."""
     bucketed = rows.withColumn("_bucket", F.floor(F.col("seq") / F.lit(bucket_width)))
-    in_bucket = F.lag("seq").over(Window.partitionBy("route_id", "_bucket").orderBy("seq"))
-    tops = bucketed.groupBy("route_id", "_bucket").agg(F.max("seq").alias("_top"))
-    tops = tops.withColumn(
-        "_prev_top", F.lag("_top").over(Window.partitionBy("route_id").orderBy("_bucket")))
-    return (bucketed.withColumn("_in_bucket", in_bucket)
-            .join(tops.select("route_id", "_bucket", "_prev_top"), ["route_id", "_bucket"])
-            .withColumn("prev_seq", F.coalesce("_in_bucket", "_prev_top"))
-            .drop("_bucket", "_in_bucket", "_prev_top"))
+    in_bucket = Window.partitionBy("route_id", "_bucket").orderBy("seq").rowsBetween(-count, -1)
+    newest = F.row_number().over(Window.partitionBy("route_id", "_bucket").orderBy(F.desc("seq")))
+    tails = (bucketed.withColumn("_newest", newest).where(F.col("_newest") <= count)
+             .groupBy("route_id", "_bucket").agg(F.sort_array(F.collect_list("seq")).alias("_tail")))
+    # No bucket in this table is empty, so as many buckets as rows are enough.
+    before = Window.partitionBy("route_id").orderBy("_bucket").rowsBetween(-count, -1)
+    carried = tails.select("route_id", "_bucket", F.flatten(F.collect_list("_tail").over(before)).alias("_carried"))
+    known = F.concat("_carried", "_within")
+    return (bucketed.withColumn("_within", F.collect_list("seq").over(in_bucket))
+            .join(carried, ["route_id", "_bucket"])
+            .withColumn("previous", F.slice(known, F.greatest(F.size(known) - count + 1, F.lit(1)), count))
+            .drop("_bucket", "_within", "_carried"))
 
 
 def _line(prefix: str = "") -> F.Column:
@@ -51,23 +55,20 @@ def digest_header(route_id) -> F.Column:
 
 
 def probe_digests(raw_log: DataFrame, trigger: str = DIGEST_TRIGGER_SLOT,
-                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """A digest for every row logged at the trigger slot, holding it and the route's row before it."""
+                  bucket_width: int = DEFAULT_BUCKET_WIDTH, length: int = DIGEST_ROWS) -> DataFrame:
+    """A digest for every row logged at the trigger slot: it and the route's rows before it, `length` in all."""
     rows = raw_log.select("seq", "route_id", "day", "departure", "jam_score", "travel_time") \
         .dropDuplicates(["seq"])
-    with_prev = previous_seq(rows.select("route_id", "seq", "departure"), bucket_width)
-    triggers = (with_prev.filter(strip_ws("departure") == trigger)
-                .select("route_id", "seq", "prev_seq")
-                .join(rows, ["route_id", "seq"]))
-    previous = rows.select(*[F.col(c).alias("p_" + c) for c in rows.columns])
-    joined = triggers.join(previous, (F.col("route_id") == F.col("p_route_id"))
-                           & (F.col("prev_seq") == F.col("p_seq")), "left")
-    body = F.concat(digest_header(F.col("route_id")),
-                    F.when(F.col("p_seq").isNotNull(), _line("p_")).otherwise(F.lit("")),
-                    _line())
-    return joined.select("route_id", "seq",
-                         digest_subject(F.col("route_id"), F.col("day")).alias("subject"),
-                         body.alias("body"))
+    triggers = (previous_seqs(rows.select("route_id", "seq", "departure"), max(1, length - 1), bucket_width)
+                .filter(strip_ws("departure") == trigger)
+                .select("route_id", F.col("seq").alias("trigger_seq"),
+                        F.explode(F.concat("previous" if length > 1 else F.array().cast("array<bigint>"),
+                                           F.array("seq"))).alias("seq")))
+    lines = triggers.join(rows, ["route_id", "seq"]).groupBy("route_id", "trigger_seq").agg(
+        F.max_by("day", "seq").alias("day"), F.sort_array(F.collect_list(F.struct("seq", _line().alias("line")))).alias("lines"))
+    return lines.select("route_id", F.col("trigger_seq").alias("seq"),
+                        digest_subject(F.col("route_id"), F.col("day")).alias("subject"),
+                        F.concat(digest_header(F.col("route_id")), F.array_join("lines.line", "")).alias("body"))
 
 
 def log_tail(raw_log: DataFrame, n: int = 2) -> DataFrame:

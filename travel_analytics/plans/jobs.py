@@ -2,9 +2,8 @@
 
 Every job takes `(spark, base_dir)` where `base_dir` holds `routes`,
 `route_slots`, `traffic_log`, `probe_responses` and `legacy_log` as Parquet.
-Jobs that publish a table write it under a fresh folder of the session's
-output location (see `travel_analytics.session.output_root`) and return the
-stored rows.
+Jobs that publish a table write it to their output location (see
+`travel_analytics.session.output_location`) and return the stored rows.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from travel_analytics.operators import (
     slots,
     statistics,
 )
-from travel_analytics.session import fresh_location, materialize
+from travel_analytics.session import output_location, materialize
 from travel_analytics.sources.outputs import append_new, write_and_read, write_parquet
 from travel_analytics.sources.tables import read_table
 
@@ -58,17 +57,17 @@ def _daily(spark, base_dir) -> DataFrame:
 
 def clean_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean the raw log and write the clean table."""
-    return write_and_read(_clean(spark, base_dir), fresh_location(spark, "clean"))
+    return write_and_read(_clean(spark, base_dir), output_location(spark, "clean"))
 
 
 def prepare_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Add features to every clean row and write the prepared table."""
-    return write_and_read(_prepared(spark, base_dir), fresh_location(spark, "prepared"))
+    return write_and_read(_prepared(spark, base_dir), output_location(spark, "prepared"))
 
 
 def build_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summarise clean rows per route and date and write the daily table."""
-    return write_and_read(_daily(spark, base_dir), fresh_location(spark, "daily"))
+    return write_and_read(_daily(spark, base_dir), output_location(spark, "daily"))
 
 
 def validate_log_schema(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,7 +78,7 @@ def validate_log_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 def compact_raw_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rewrite the raw log without replayed appends."""
     return write_and_read(audit.compact_raw_log(_log(spark, base_dir)),
-                          fresh_location(spark, "compact_log"))
+                          output_location(spark, "compact_log"))
 
 
 # --- rankings and dashboard --------------------------------------------------------------
@@ -290,7 +289,7 @@ def ingest_probe_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append accepted replies to a log table and quarantine the rejects; return the log rows."""
     responses = _responses(spark, base_dir)
     routes = read_table(spark, base_dir, "routes")
-    location = fresh_location(spark, "ingest")
+    location = output_location(spark, "ingest")
     log_path, quarantine_path = f"{location}/log", f"{location}/quarantine"
     append_new(probes.ingest_probe_responses(responses, routes), log_path)
     append_new(probes.probe_rejects(responses), quarantine_path)
@@ -331,7 +330,7 @@ def probe_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     log_rows = probes.ingest_probe_responses(_responses(spark, base_dir),
                                              read_table(spark, base_dir, "routes"))
     summary = daily.daily_summary(cleaning.clean_observations(log_rows))
-    return write_and_read(summary, fresh_location(spark, "probe_daily"))
+    return write_and_read(summary, output_location(spark, "probe_daily"))
 
 
 def route_slot_reliability(spark: SparkSession, base_dir: str, end: str = FEED_END) -> DataFrame:
@@ -345,14 +344,14 @@ def recover_lost_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append readings that the log lost to its continuation; return the appended rows."""
     lost = recovery.lost_observations(_responses(spark, base_dir), read_table(spark, base_dir, "routes"),
                                       _clean(spark, base_dir))
-    log_path = fresh_location(spark, "recovered_log")
+    log_path = output_location(spark, "recovered_log")
     append_new(lost, log_path)
     return spark.read.schema(lost.schema).parquet(log_path)
 
 
 def rescore_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write measured baselines, one row per route, and the log rescored with them."""
-    location = fresh_location(spark, "rescored")
+    location = output_location(spark, "rescored")
     baselines = write_and_read(
         recovery.measured_baselines(_responses(spark, base_dir), read_table(spark, base_dir, "routes")),
         f"{location}/baselines")
@@ -363,7 +362,7 @@ def rescore_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def probe_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digest messages for every trigger-slot row, written to an outbox table."""
-    outbox = fresh_location(spark, "outbox")
+    outbox = output_location(spark, "outbox")
     write_parquet(digests.probe_digests(_log(spark, base_dir)), outbox)
     return spark.read.parquet(outbox)
 
@@ -386,6 +385,6 @@ def bootstrap_confidence_bands(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refresh_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build (or reuse) the prepared and daily tables at a fresh location; report row counts."""
+    """Build (or reuse) the prepared and daily tables at the output location; report row counts."""
     from travel_analytics.plans.refresh import refresh_outputs as refresh
-    return refresh(spark, _log(spark, base_dir), fresh_location(spark, "outputs"))
+    return refresh(spark, _log(spark, base_dir), output_location(spark, "outputs"))

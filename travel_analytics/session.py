@@ -71,6 +71,17 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_location(spark: SparkSession, name: str) -> str:
+    """Where a job keeps its output `name`.
+
+    Under the folder that the session names for outputs the place is always the
+    same, so a later run replaces, continues or reuses what an earlier one wrote.
+    Without such a folder every run gets a new one.
+    """
+    root = spark.conf.get(OUTPUT_DIR_CONF, None)
+    return f"{root.rstrip('/')}/{name}" if root else fresh_location(spark, name)
+
+
 def materialize(df):
     """Compute a DataFrame once and cut its lineage (reliable checkpoint in the shared folder).
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from travel_analytics.sources.tables import CSV_FORMAT
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the cluster's Hadoop file system."""
@@ -41,14 +43,12 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headered CSV table with ISO dates, replacing any earlier one."""
-    (df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd")
-     .csv(path))
+    df.write.mode("overwrite").options(**CSV_FORMAT).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a headered CSV table back with its types."""
-    return (spark.read.option("header", True).option("dateFormat", "yyyy-MM-dd")
-            .option("mode", "PERMISSIVE").schema(schema).csv(path))
+    return spark.read.options(**CSV_FORMAT).option("mode", "PERMISSIVE").schema(schema).csv(path)
 
 
 def append_new(df: DataFrame, path: str, key: str = "seq") -> None:

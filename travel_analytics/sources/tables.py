@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# How all CSV files are written and read: cells may hold commas, quotes, line breaks and outer spaces.
+CSV_FORMAT = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 TABLES = ("routes", "route_slots", "traffic_log", "probe_responses", "legacy_log")
 
 
@@ -13,31 +17,27 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def scan_raw_log_csv(spark: SparkSession, path: str) -> DataFrame:
+def scan_raw_log_csv(spark: SparkSession, path: str, number: str = "seq") -> DataFrame:
     """Read a headered CSV log with every value as text, numbering rows in file order.
 
     Arrival order is file position, so files must be named in arrival order.
-    `seq` (1-based) is the row's position across all files: each file split
-    numbers its own rows, and the splits are offset by the running row count
-    of the splits before them.  Only the split table (one row per split) is
-    ordered globally; the rows themselves never leave their partitions except
-    through a broadcast of that small table.  Column names are kept as
-    written; clean them with `normalize_columns`.
+    `number` (1-based) is the row's position across all files: each file numbers its
+    own rows, offset by the number of rows in the files before it.  Cells may hold
+    line breaks, so a file is read by one task; write large logs as many files.
+    Only the table of files is ordered globally; the rows never leave their
+    partitions.  Column names are kept as written; clean them with
+    `normalize_columns`.
     """
-    df = (spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = (spark.read.options(**CSV_FORMAT).csv(path)
           .withColumn("_file", F.col("_metadata.file_path"))
-          .withColumn("_block", F.col("_metadata.file_block_start"))
           .withColumn("_row_id", F.monotonically_increasing_id()))
-    # Rows of one split are contiguous in one partition, so the id minus the
-    # split's smallest id is the row's position inside the split.
-    splits = df.groupBy("_file", "_block").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("_row_id").alias("_first_id"))
-    in_order = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(in_order), F.lit(0)))
-    # The split table has one row per input split, no more rows than the scan has
-    # tasks (a list the driver already holds), so broadcasting it is bounded.
-    numbered = df.join(F.broadcast(splits.select("_file", "_block", "_offset", "_first_id")),
-                       ["_file", "_block"])
+    # Rows of one file are contiguous in one partition, so the id minus the
+    # file's smallest id is the row's position inside the file.
+    files = df.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"), F.min("_row_id").alias("_first_id"))
+    in_order = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.withColumn("_offset", F.coalesce(F.sum("_rows").over(in_order), F.lit(0)))
+    # The table of files is no longer than the list that the driver plans the scan with.
+    numbered = df.join(F.broadcast(files.select("_file", "_offset", "_first_id")), "_file")
     return (numbered
-            .withColumn("seq", F.col("_offset") + F.col("_row_id") - F.col("_first_id") + 1)
-            .drop("_file", "_block", "_row_id", "_offset", "_first_id"))
+            .withColumn(number, F.col("_offset") + F.col("_row_id") - F.col("_first_id") + 1)
+            .drop("_file", "_row_id", "_offset", "_first_id"))

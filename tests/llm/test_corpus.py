@@ -70,6 +70,12 @@ def test_license_phrases_and_changed_notices(spark, none):
     assert licenses.scan_licenses(none).collect() == []
 
 
+def test_repeated_words_of_a_notice_are_no_notice(spark):
+    texts = ["you can " * 13, "free software " * 40, "in and or modify it " * 9]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [(r.labels, r.score) for r in licenses.scan_licenses(df).collect()] == [("", 0.0)] * 3
+
+
 def test_quality_separates_shouting_from_prose(spark, none):
     draw = random.Random(1)
     rows = [(i, sentence(draw, 50) if i % 2 else "!!! ".join(sentence(draw, 50).upper().split()), i % 2)
@@ -153,6 +159,25 @@ def test_vectors_match_brute_force(spark, monkeypatch):
     assert vectors.near_duplicate_vectors(df.where("false")).collect() == []
 
 
+def test_vectors_with_a_common_direction_are_found(spark):
+    rng = np.random.default_rng(5)
+    common = np.eye(32)[0] * 3
+    seeds = common + rng.normal(size=(600, 32)) / np.sqrt(32)
+    seeds /= np.linalg.norm(seeds, axis=1, keepdims=True)
+    step = rng.normal(size=seeds.shape)
+    step -= (step * seeds).sum(axis=1, keepdims=True) * seeds
+    step /= np.linalg.norm(step, axis=1, keepdims=True)
+    x = np.vstack([seeds, 0.981 * seeds + np.sqrt(1 - 0.981 ** 2) * step])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    rows = [(i, "a", v.tolist()) for i, v in enumerate(x)]
+    df = spark.createDataFrame([*rows, rows[0]], "vec_id long, label string, embedding array<double>")
+    got = [(r.vec_id, r.n_links) for r in vectors.near_duplicate_vectors(df).collect()]
+    links = (x @ x.T >= 0.98).sum(axis=1) - 1
+    assert len(got) == len(x) + 1
+    assert all(n <= links[i] for i, n in got)
+    assert sum(dict(got).values()) >= 0.98 * links.sum() > 1000
+
+
 def test_fluency_does_not_depend_on_chunks(docs, none, monkeypatch):
     whole = by_id(fluency.score_fluency(docs))
     assert whole[8].n_words == whole[9].n_words == 0 and whole[8].log_score == 0 and len(whole) == 17

@@ -5,7 +5,7 @@ license templates.  A match at word i of the document and word j of a template
 votes for the diagonal i - j, the word at which the template would begin.  A
 copied notice gives many votes on one diagonal; an inserted or missing word
 shifts the rest to a neighbouring one, so close diagonals are merged before the
-share of matched runs decides whether the span is the notice.
+share of the notice's runs that were matched decides whether the span is the notice.
 """
 
 from __future__ import annotations
@@ -98,7 +98,7 @@ def scan_licenses(documents: DataFrame, phrases=PHRASES, notices=NOTICES,
              .where((F.col("at") == 0) | F.col("template").isNotNull())
              .groupBy("row", "doc_id", "n_words", "template", "label", "exact", "runs",
                       (F.col("at") - F.col("skip") - F.col("offset")).alias("diagonal"))
-             .agg(F.count("offset").alias("votes"), F.max("offset").alias("last_offset")))
+             .agg(F.collect_set("offset").alias("offsets"), F.max("offset").alias("last_offset")))
     # Phrases must match word for word; their diagonals are never merged.
     by_template = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(by_template) > merge_words)
@@ -107,7 +107,8 @@ def scan_licenses(documents: DataFrame, phrases=PHRASES, notices=NOTICES,
              .groupBy("row", "doc_id", "n_words", "template", "label", "exact", "runs", "copy")
              .agg(F.min("diagonal").alias("first_word"),
                   F.max(F.col("diagonal") + F.col("last_offset") + 2).alias("end_word"),
-                  F.least(F.lit(1.0), F.sum("votes") / F.col("runs")).alias("coverage")))
+                  # A run of the template counts once, however often the text repeats it.
+                  (F.size(F.array_distinct(F.flatten(F.collect_list("offsets")))) / F.col("runs")).alias("coverage")))
     found = F.col("template").isNotNull() & (
         F.col("coverage") >= F.when(F.col("exact"), 1.0).otherwise(min_coverage))
     base = found & F.col("exact")

@@ -25,6 +25,9 @@ SAMPLE_VECTORS, ITERATIONS = 4000, 30
 # Vectors that a task compares at once, and the share of links at MIN_COSINE to be found.
 BLOCK_VECTORS, RECALL = 1500, 0.998
 
+# Each table shuffles the vectors once.
+MOST_TABLES = 32
+
 
 def learn_rotation(sample: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The mean of unit vectors and the rotation that brings them closest to binary codes."""
@@ -45,17 +48,47 @@ def _unit(rows: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _with_codes(vectors: DataFrame, dimensions: int, count: int) -> DataFrame:
+def _neighbours(unit: np.ndarray) -> np.ndarray:
+    """For each unit vector one at MIN_COSINE: every other one towards another vector, the rest anywhere."""
+    rng = np.random.default_rng(0)
+    away = rng.normal(size=unit.shape)
+    towards = unit[rng.permutation(len(unit))] - unit
+    known = (np.arange(len(unit)) % 2 == 0) & (np.linalg.norm(towards, axis=1) > 1e-6)
+    away[known] = towards[known]
+    away -= (away * unit).sum(axis=1, keepdims=True) * unit
+    length = np.linalg.norm(away, axis=1, keepdims=True)
+    return MIN_COSINE * unit + math.sqrt(1 - MIN_COSINE ** 2) * away / np.where(length > 0, length, 1)
+
+
+def _learn_tables(unit: np.ndarray, bits: int) -> tuple[int, int, list[tuple[np.ndarray, np.ndarray]]]:
+    """Bits a table, tables and rotations with which RECALL of the sample's pairs at MIN_COSINE meet.
+
+    Where MOST_TABLES do not suffice the pieces are halved; pieces without bits compare all.
+    """
+    near = _neighbours(unit)
+    learned, agree = [], np.zeros((len(unit), 0), bool)
+    met, tables = np.zeros(len(unit), bool), 0
+    while True:
+        while agree.shape[1] < bits or not learned:
+            mean, rotation = learn_rotation(unit, len(learned))
+            learned.append((mean, rotation))
+            agree = np.hstack([agree, ((unit - mean) @ rotation >= 0) == ((near - mean) @ rotation >= 0)])
+        met |= agree[:, :bits].all(axis=1)
+        agree, tables = agree[:, bits:], tables + 1
+        # Pairs towards other vectors are judged apart from the rest, since one kind may be harder.
+        if min(met[::2].mean(), met[1::2].mean() if len(met) > 1 else 1.0) >= RECALL:
+            return bits, tables, learned
+        if tables == MOST_TABLES:
+            return _learn_tables(unit, bits // 2)
+
+
+def _with_codes(vectors: DataFrame, count: int) -> DataFrame:
     """Add keys, the piece of the code in each table, to vectors of one length."""
     sample = vectors.select("embedding").sample(min(1.0, SAMPLE_VECTORS / count), 7).limit(2 * SAMPLE_VECTORS)
     rows = sample.collect() or vectors.select("embedding").limit(1).collect()
     unit = _unit(pa.array([r.embedding for r in rows], pa.list_(pa.float64())))
-    # Pieces are as long as tables of this many vectors need to stay sparse, and
-    # there are as many tables as the recall needs at the least cosine.
-    bits = int(min(30, max(4, math.log2(count) - 6)))
-    agree = (1 - math.acos(MIN_COSINE) / math.pi) ** bits
-    tables = math.ceil(math.log(1 - RECALL) / math.log(1 - agree))
-    learned = [learn_rotation(unit, seed) for seed in range(math.ceil(bits * tables / dimensions))]
+    # Pieces are as long as tables of this many vectors need to stay sparse.
+    bits, tables, learned = _learn_tables(unit, int(min(30, max(4, math.log2(count) - 6))))
     weights = 1 << np.arange(bits, dtype=np.int64)
 
     def encode(batches):
@@ -103,18 +136,19 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     `vectors` has vec_id (unique), embedding and label; other columns are ignored.
     Only vectors with the same label and length are compared.  Vectors that are
     null, zero or hold nulls, NaN or infinities, and those without a label, have
-    no links.  Tables in which more than BLOCK_VECTORS meet are compared in blocks.
+    no links.  Of rows that repeat a vec_id one is compared, and each gets its result.
+    Tables in which more than BLOCK_VECTORS meet are compared in blocks.
     """
     # A comparison with NaN is false here only for infinities, so NaN is asked for as well.
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"),
                             F.col("embedding").cast("array<double>")).where(
         F.col("label").isNotNull() & F.col("embedding").isNotNull() & finite
-        & F.exists("embedding", lambda v: v != 0))
+        & F.exists("embedding", lambda v: v != 0)).dropDuplicates(["vec_id"])
     found = None
     for row in usable.groupBy(F.size("embedding").alias("length")).count().collect():
         one_length = usable.where(F.size("embedding") == row.length)
-        coded = stored(_with_codes(one_length, row.length, row["count"]), "codes")
+        coded = stored(_with_codes(one_length, row["count"]), "codes")
         places = coded.select("*", F.posexplode("keys").alias("at", "key"))
         place = ["label", "at", "key"]
         full = stored(places.groupBy(*place).count().where(f"count > {BLOCK_VECTORS}")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from travel_analytics.operators import cleaning, daily, digests, probes
 from travel_analytics.plans import daily_merge
+from travel_analytics.sources.outputs import append_new, read_appended
 from travel_analytics.sources.tables import read_table
+from travel_analytics.sources.versions import current_versions
 from travel_analytics.streaming import daily as stream_daily
 from travel_analytics.streaming import digests as stream_digests
 from travel_analytics.streaming import ingest as stream_ingest
@@ -44,19 +46,40 @@ def test_ingest_stream_equals_batch_with_restart(spark, sf0001, scratch_dir):
     _land(src, landed, n // 2 - 50, n, 3)
     stream_ingest.start_ingest(spark, landed, routes, log, quarantine, ckpt, 1).awaitTermination()
     responses = read_table(spark, sf0001, "probe_responses")
-    assert _rows(spark.read.parquet(log)) == _rows(probes.ingest_probe_responses(responses, routes))
-    assert _rows(spark.read.parquet(quarantine)) == _rows(probes.probe_rejects(responses))
-
-
-def test_digest_stream_equals_batch_with_restart(spark, sf0001, scratch_dir):
+    accepted, rejected = probes.ingest_probe_responses(responses, routes), probes.probe_rejects(responses)
+    assert _rows(read_appended(spark, log, accepted.schema)) == _rows(accepted)
+    assert _rows(read_appended(spark, quarantine, rejected.schema)) == _rows(rejected)
+
+
+def test_append_reads_only_its_own_dates(spark, scratch_dir):
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "seq long, date string")
+
+    log = f"{scratch_dir}/log"
+    append_new(rows((1, "2025-03-04"), (2, "2025-04-01"), (3, None)), log)
+    append_new(rows((1, "2025-03-04"), (4, "2025-03-05"), (3, None)), log)
+    assert _rows(read_appended(spark, log, rows().schema).na.fill("-")) == [
+        (1, "2025-03-04"), (2, "2025-04-01"), (3, "-"), (4, "2025-03-05")]
+    # A month that no row to append falls in may even be unreadable.
+    for name in os.listdir(f"{log}/stored_month=202504"):
+        with open(f"{log}/stored_month=202504/{name}", "wb") as file:
+            file.write(b"not parquet, made up for the test")
+    append_new(rows((1, "2025-03-04"), (5, "2025-03-04")), log)
+    march = spark.read.parquet(f"{log}/stored_month=202503")
+    assert _rows(march.select("seq")) == [(1,), (4,), (5,)]
+
+
+@pytest.mark.parametrize("length", [1, 2, 3])
+def test_digest_stream_equals_batch_with_restart(spark, sf0001, scratch_dir, length):
     src = os.path.join(sf0001, "traffic_log.parquet")
     n = _count(src)
     landed, ckpt, outbox = f"{scratch_dir}/landed", f"{scratch_dir}/ckpt", f"{scratch_dir}/outbox"
     _land(src, landed, 0, n // 3, 2)
-    stream_digests.start_digests(spark, landed, outbox, ckpt, 1).awaitTermination()
-    _land(src, landed, n // 3, n, 3)
-    stream_digests.start_digests(spark, landed, outbox, ckpt, 1).awaitTermination()
-    batch = digests.probe_digests(read_table(spark, sf0001, "traffic_log"))
+    stream_digests.start_digests(spark, landed, outbox, ckpt, 1, length=length).awaitTermination()
+    # Later files repeat some rows that were seen before.
+    _land(src, landed, n // 3 - 20, n, 2)
+    stream_digests.start_digests(spark, landed, outbox, ckpt, 1, length=length).awaitTermination()
+    batch = digests.probe_digests(read_table(spark, sf0001, "traffic_log"), length=length)
     assert _rows(stream_digests.read_outbox(spark, outbox)) == _rows(batch)
 
 
@@ -67,8 +90,9 @@ def test_daily_stream_equals_batch_with_restart(spark, sf0001, scratch_dir):
     table, store = f"{scratch_dir}/daily", f"{scratch_dir}/store"
     _land(src, landed, 0, n // 2, 2)
     stream_daily.start_daily_summary(spark, landed, table, store, ckpt, 1).awaitTermination()
-    _land(src, landed, n // 2, n, 2)
-    stream_daily.start_daily_summary(spark, landed, table, store, ckpt, 1).awaitTermination()
+    _land(src, landed, n // 2, n, 4)
+    stream_daily.start_daily_summary(spark, landed, table, store, ckpt, 1, max_versions=3).awaitTermination()
+    assert len(current_versions(spark, table)) <= 3 and len(current_versions(spark, store)) <= 3
     batch = daily.daily_summary(cleaning.clean_observations(read_table(spark, sf0001, "traffic_log")))
     assert _rows(stream_daily.stored_summary(spark, table)) == _rows(batch)
 

@@ -10,6 +10,10 @@ from travel_analytics.functions.calendar import parse_log_date
 from travel_analytics.functions.slots import slot_is_valid, slot_status
 from travel_analytics.functions.values import exact_difference, round_even_double, strip_ws
 from travel_analytics.operators.cleaning import KEY, missing_log_columns, parse_log
+from travel_analytics.session import materialize
+
+# Largest dictionary that is sent to every task.
+BROADCAST_BYTES = 32 << 20
 
 RAW_COLUMNS = ("seq", "route_id", "date", "day", "departure", "jam_score", "travel_time")
 
@@ -150,16 +154,34 @@ def score_consistency_check(clean: DataFrame, routes: DataFrame,
     return scored.filter(gap > F.lit(tolerance))
 
 
+def ranked_values(rows: DataFrame, column: str, rank: str) -> DataFrame:
+    """The distinct non-null values of a column with their 0-based position in binary order.
+
+    The values are sorted by ranges over many tasks; a value's position is the
+    number of values in the ranges before its own, and before it in its own.
+    """
+    values = materialize(rows.where(F.col(column).isNotNull()).select(column).distinct().orderBy(column)
+                         .withColumn("_range", F.spark_partition_id()))
+    ranges = values.groupBy("_range").agg(F.count(F.lit(1)).alias("_count"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.select("_range", F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(column)) - 1
+    return (values.withColumn("_place", place).join(starts, "_range")
+            .select(column, (F.col("_start") + F.col("_place")).cast("int").alias(rank)))
+
+
 def weekday_codes(raw_log: DataFrame) -> DataFrame:
     """Every raw row with a code for its logged weekday text.
 
     The code is the 0-based position of the value among the distinct
-    non-null values of the whole table in binary order; null gets -1.  The
-    dictionary has one row per distinct text, so it is joined as a small table.
+    non-null values of the whole table in binary order; null gets -1.  A
+    dictionary of measured small size goes to the log's tasks, so that the log is
+    not shuffled; else adaptive execution splits the rows of a frequent text.
     """
-    dictionary = raw_log.select("day").filter(F.col("day").isNotNull()).distinct()
-    dictionary = dictionary.withColumn(
-        "day_num", (F.row_number().over(Window.orderBy("day")) - 1).cast("int"))
+    dictionary = ranked_values(raw_log.select("day"), "day", "day_num")
+    size = dictionary.agg(F.sum(F.octet_length("day") + 16)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        dictionary = F.broadcast(dictionary)
     return (raw_log.select("seq", "route_id", "day").join(dictionary, "day", "left")
             .select("seq", "route_id", "day", F.coalesce("day_num", F.lit(-1)).alias("day_num")))
 

@@ -10,10 +10,10 @@ from travel_analytics.functions.values import exact_mean, finite_number, round_e
 from travel_analytics.operators.slots import best_slot
 
 
-def dashboard_kpis(prepared: DataFrame, clean: DataFrame) -> DataFrame:
+def dashboard_kpis(banded: DataFrame, clean: DataFrame) -> DataFrame:
     """Per route: rows, first and last date, mean travel time (2 dp) and score (1 dp) over rows,
     outlier count and the best slot with its mean."""
-    kpis = prepared.groupBy("route_id").agg(
+    kpis = banded.groupBy("route_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -30,9 +30,9 @@ def dashboard_kpis(prepared: DataFrame, clean: DataFrame) -> DataFrame:
         "outliers", "best_slot", "best_slot_avg_travel_time_min")
 
 
-def outlier_rows(prepared: DataFrame) -> DataFrame:
+def outlier_rows(banded: DataFrame) -> DataFrame:
     """Observations flagged as outliers against their route's whole history."""
-    return prepared.filter("travel_time_outlier").select(
+    return banded.filter("travel_time_outlier").select(
         "route_id", "date", "departure", "travel_time_min", "jam_score")
 
 
@@ -63,10 +63,10 @@ def zero_filled_means(raw_log: DataFrame) -> DataFrame:
 
     Replays (equal seq) count once; nothing else is cleaned.
     """
-    rows = raw_log.dropDuplicates(["seq"])
-    t = F.coalesce(finite_number("travel_time"), F.lit(0.0))
-    s = F.coalesce(finite_number("jam_score"), F.lit(0.0))
+    measures = [F.coalesce(finite_number(c), F.lit(0.0)).alias(c) for c in ("travel_time", "jam_score")]
+    # Numbers are read before replays are dropped, so that no text is shuffled.
+    rows = raw_log.select("seq", "route_id", *measures).dropDuplicates(["seq"])
     return rows.groupBy("route_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        exact_mean(t).cast("double").alias("avg_travel_time_min"),
-        exact_mean(s).cast("double").alias("avg_jam_score"))
+        exact_mean("travel_time").cast("double").alias("avg_travel_time_min"),
+        exact_mean("jam_score").cast("double").alias("avg_jam_score"))

@@ -7,7 +7,7 @@ removes the copies inside that partitioning before grouping by request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from travel_analytics.config import DEFAULT_BASELINE_MIN
@@ -29,14 +29,21 @@ LOG_ROW_COLUMNS = ("seq", "route_id", "date", "day", "departure", "jam_score", "
 REJECT_REASONS = ("missing_slot", "not_json", "no_duration", "zero_duration")
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per seq."""
-    return responses.dropDuplicates(["seq"])
+REPLY_COLUMNS = ("seq", "route_id", "date", "departure")
+
+
+def distinct_responses(responses: DataFrame, *columns: str | Column) -> DataFrame:
+    """One row per seq, with the request and the given columns.
+
+    What is needed of a reply's body is computed here, before copies are dropped, so
+    that no body is shuffled.
+    """
+    return responses.select(*REPLY_COLUMNS, *columns).dropDuplicates(["seq"])
 
 
 def probe_durations(responses: DataFrame) -> DataFrame:
     """In-traffic duration of every reply in seconds and minutes (null when absent)."""
-    rows = distinct_responses(responses).withColumn("duration_s", duration_seconds("body"))
+    rows = distinct_responses(responses, duration_seconds("body").alias("duration_s"))
     return rows.select("seq", "route_id", "date", "departure", "duration_s",
                        (F.col("duration_s") / 60.0).alias("duration_min"))
 
@@ -46,13 +53,13 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
     A negative duration is accepted; cleaning drops it later.
     """
-    dur = duration_seconds("body")
+    replies = distinct_responses(responses, duration_seconds("body").alias("duration_s"),
+                                 is_json_object("body").alias("is_json"))
     reason = (F.when(is_blank("departure"), F.lit("missing_slot"))
-              .when(~is_json_object("body"), F.lit("not_json"))
+              .when(~F.col("is_json"), F.lit("not_json"))
               .when(F.col("duration_s").isNull(), F.lit("no_duration"))
               .when(F.col("duration_s") == 0, F.lit("zero_duration")))
-    return (distinct_responses(responses).withColumn("duration_s", dur)
-            .withColumn("reason", reason))
+    return replies.withColumn("reason", reason).drop("is_json")
 
 
 def probe_rejects(responses: DataFrame) -> DataFrame:
@@ -150,7 +157,7 @@ def unanswered_requests(planned: DataFrame, responses: DataFrame) -> DataFrame:
 
 def probe_fetch_offsets(responses: DataFrame, routes: DataFrame) -> DataFrame:
     """Seconds between each reply's fetch time and its requested local departure instant."""
-    rows = (distinct_responses(responses).filter(slot_is_valid("departure"))
+    rows = (distinct_responses(responses, "fetched_at").filter(slot_is_valid("departure"))
             .join(routes.select("route_id", "tz"), "route_id"))
     label = strip_ws("departure")
     epoch = local_epoch("date", label, "tz")

@@ -105,9 +105,9 @@ def year_over_year_monthly(clean: DataFrame, first_year: int = 2024,
         round_even(exact_difference(avg_b, avg_a), 2).alias("change"))
 
 
-def congestion_mix(prepared: DataFrame) -> DataFrame:
+def congestion_mix(banded: DataFrame) -> DataFrame:
     """Share of each congestion band per route and weekday name."""
-    counts = prepared.groupBy("route_id", "day", "congestion_level").agg(
+    counts = banded.groupBy("route_id", "day", "congestion_level").agg(
         F.count(F.lit(1)).alias("rows"))
     total = F.sum("rows").over(Window.partitionBy("route_id", "day"))
     return counts.withColumn("share", F.col("rows").cast("double") / total)

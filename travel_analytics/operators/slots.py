@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from travel_analytics.config import STANDARD_SLOTS, WEEKDAYS
+from travel_analytics.functions.slots import clock_minutes
 from travel_analytics.functions.values import exact_mean, round_even
 
 
@@ -105,3 +106,31 @@ def weekday_slot_matrix(clean: DataFrame, slots=STANDARD_SLOTS, days=WEEKDAYS) -
              .withColumn("day_order", day_order.cast("int")))
     return spine.join(grid, ["route_id", "day"], "left").select(
         "route_id", "day", "day_order", *[slot_column(s) for s in slots])
+
+
+def latest_safe_departure(clean: DataFrame, min_readings: int = 10, on_time_percent: int = 90) -> DataFrame:
+    """For each route and wished arrival time, the latest departure minute that usually gets there in time.
+
+    Arrival times are the quarter hours from 00:15 to 23:45.  A departure minute is
+    safe for one when at least `min_readings` weekday rows left then and at least
+    `on_time_percent` of them arrived by it.
+    """
+    # Rows are first counted by the quarter hour (from 1 to 95, later ones as 96) by which they had arrived.
+    quarter = F.least(F.ceil((F.col("minute") + F.col("travel_time_min")) / 15.0), F.lit(96)).cast("int")
+    arrivals = (clean.where(F.weekday("date") < 5)
+                .select("route_id", clock_minutes("departure").alias("minute"), "travel_time_min")
+                .where(F.col("minute").isNotNull())
+                .groupBy("route_id", "minute", quarter.alias("quarter")).agg(F.count(F.lit(1)).alias("rows")))
+    minutes = arrivals.groupBy("route_id", "minute").agg(
+        F.sum("rows").alias("readings"), F.collect_list(F.struct("quarter", "rows")).alias("arrived"))
+    wished = minutes.where(F.col("readings") >= min_readings).withColumn("by", F.explode(F.sequence(F.lit(1), F.lit(95))))
+    on_time = F.aggregate("arrived", F.lit(0).cast("bigint"), lambda total, a: total + F.when(
+        a["quarter"] <= F.col("by"), a["rows"]).otherwise(0))
+    safe = wished.withColumn("on_time", on_time).where(F.col("on_time") * 100 >= F.col("readings") * on_time_percent)
+    best = safe.groupBy("route_id", "by").agg(F.max(F.struct("minute", "readings", "on_time")).alias("best"))
+
+    def clock(minutes):
+        return F.format_string("%02d:%02d", F.floor(minutes / 60), (minutes % 60).cast("bigint"))
+
+    return best.select("route_id", clock(F.col("by") * 15).alias("arrive_by"),
+                       clock(F.col("best.minute")).alias("depart_at"), "best.readings", "best.on_time")

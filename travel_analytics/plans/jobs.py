@@ -25,7 +25,7 @@ from travel_analytics.operators import (
     statistics,
 )
 from travel_analytics.session import output_location, materialize
-from travel_analytics.sources.outputs import append_new, write_and_read, write_parquet
+from travel_analytics.sources.outputs import append_new, read_appended, write_and_read, write_parquet
 from travel_analytics.sources.tables import read_table
 
 # The probe feed's span, used when planning requests to check for replies.
@@ -49,6 +49,10 @@ def _prepared(spark, base_dir) -> DataFrame:
     return features.prepare_observations(_clean_once(spark, base_dir))
 
 
+def _banded(spark, base_dir) -> DataFrame:
+    return features.banded_observations(_clean_once(spark, base_dir))
+
+
 def _daily(spark, base_dir) -> DataFrame:
     return daily.daily_summary(_clean(spark, base_dir))
 
@@ -70,6 +74,12 @@ def build_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_and_read(_daily(spark, base_dir), output_location(spark, "daily"))
 
 
+def merge_legacy_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Continue the daily table with the dates that only the older log holds, and write it."""
+    history = daily.daily_history(_daily(spark, base_dir), read_table(spark, base_dir, "legacy_log"))
+    return write_and_read(history, output_location(spark, "daily_history"))
+
+
 def validate_log_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Name the required columns the legacy log lacks."""
     return audit.validate_log_schema(spark, read_table(spark, base_dir, "legacy_log"))
@@ -101,18 +111,18 @@ def most_congested_routes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dashboard_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     clean = _clean_once(spark, base_dir)
-    return dashboard.dashboard_kpis(features.prepare_observations(clean), clean)
+    return dashboard.dashboard_kpis(features.banded_observations(clean), clean)
 
 
 def outlier_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dashboard.outlier_rows(_prepared(spark, base_dir))
+    return dashboard.outlier_rows(_banded(spark, base_dir))
 
 
 def outlier_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     clean = _clean_once(spark, base_dir)
     return dashboard.outlier_timeline(
         daily.daily_summary(clean),
-        dashboard.outlier_rows(features.prepare_observations(clean)))
+        dashboard.outlier_rows(features.banded_observations(clean)))
 
 
 def rolling_trend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,6 +163,10 @@ def weekday_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return slots.weekday_profile(_clean(spark, base_dir))
 
 
+def latest_safe_departure(spark: SparkSession, base_dir: str) -> DataFrame:
+    return slots.latest_safe_departure(_clean(spark, base_dir))
+
+
 # --- roll-ups ----------------------------------------------------------------------------
 
 def monthly_route_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,7 +194,7 @@ def year_over_year_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def congestion_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollups.congestion_mix(_prepared(spark, base_dir))
+    return rollups.congestion_mix(_banded(spark, base_dir))
 
 
 # --- thresholds and statistics -----------------------------------------------------------
@@ -291,9 +305,10 @@ def ingest_probe_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     routes = read_table(spark, base_dir, "routes")
     location = output_location(spark, "ingest")
     log_path, quarantine_path = f"{location}/log", f"{location}/quarantine"
-    append_new(probes.ingest_probe_responses(responses, routes), log_path)
+    log_rows = probes.ingest_probe_responses(responses, routes)
+    append_new(log_rows, log_path)
     append_new(probes.probe_rejects(responses), quarantine_path)
-    return spark.read.parquet(log_path)
+    return read_appended(spark, log_path, log_rows.schema)
 
 
 def probe_outcome_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -346,7 +361,7 @@ def recover_lost_observations(spark: SparkSession, base_dir: str) -> DataFrame:
                                       _clean(spark, base_dir))
     log_path = output_location(spark, "recovered_log")
     append_new(lost, log_path)
-    return spark.read.schema(lost.schema).parquet(log_path)
+    return read_appended(spark, log_path, lost.schema)
 
 
 def rescore_history(spark: SparkSession, base_dir: str) -> DataFrame:

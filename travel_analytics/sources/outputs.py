@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from travel_analytics.sources.tables import CSV_FORMAT
 
@@ -52,14 +54,33 @@ def read_csv_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def append_new(df: DataFrame, path: str, key: str = "seq") -> None:
-    """Append the rows whose `key` the stored table does not hold yet.
+    """Append the rows whose `key` the stored table does not hold yet; `read_appended` reads it.
 
-    Makes a re-run (or a redelivered row) add nothing twice.  Appending only
-    adds files, so the anti-join may read the stored table in the same job.
+    Makes a re-run (or a redelivered row) add nothing twice.  Rows of equal key have
+    an equal `date` (a date or its ISO text), by whose month the table is split, so that only
+    keys of the dates to append are compared.  Appending only adds files, so the
+    anti-join may read the stored table in the same job.
     """
     spark = df.sparkSession
-    if path_exists(spark, path):
+    date = F.col("date").try_cast("date")
+    df = df.withColumn("stored_month", F.coalesce(F.year(date) * 100 + F.month(date), F.lit(0)))
+    if again := path_exists(spark, path):
+        df.persist()
+        # The distinct dates are bounded by the calendar, not by the number of rows.
+        touched = df.select("stored_month", "date").distinct().collect()
+        months, dates = {r["stored_month"] for r in touched}, {r["date"] for r in touched} - {None}
         # With the schema given, a folder that an interrupted first write left empty is readable.
-        stored = spark.read.schema(df.schema).parquet(path).select(key)
-        df = df.join(stored, key, "left_anti")
-    df.write.mode("append").parquet(path)
+        stored = spark.read.schema(df.schema).parquet(path).where(
+            F.col("stored_month").isin(sorted(months)) & (F.col("date").isin(sorted(dates)) | F.col("date").isNull()))
+        new = df.join(stored.select(key), key, "left_anti")
+    else:
+        new = df
+    (new.hint("rebalance", "stored_month").sortWithinPartitions("stored_month", "date")
+     .write.mode("append").partitionBy("stored_month").parquet(path))
+    if again:
+        df.unpersist()
+
+
+def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a table kept by `append_new`, also while it is empty."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)

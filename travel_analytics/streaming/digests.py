@@ -1,96 +1,81 @@
 """Digest messages emitted as log rows stream in.
 
-State per route is the last row seen (by seq), so a trigger row whose
-predecessor arrived in an earlier micro-batch still gets its digest without
-re-reading the log.
+Beside the digests the stream keeps the last rows of each route, by seq.  They
+join the next micro-batch, so a trigger row whose predecessors arrived earlier
+still gets its digest without re-reading the log.  Both are written to a folder
+named after the micro-batch, which a replay after a restart writes again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from travel_analytics.config import DIGEST_TRIGGER_SLOT
 
-OUTPUT_SCHEMA = "route_id long, seq long, subject string, body string"
-STATE_SCHEMA = "seq long, departure string, travel_time string, jam_score string"
+from travel_analytics.config import DIGEST_ROWS
+from travel_analytics.operators.digests import probe_digests
+from travel_analytics.sources.outputs import list_folders, write_parquet
 
-_WS = " \t\n\r\x0b\x0c "
+ROW_SCHEMA = "route_id bigint, seq bigint, day string, departure string, travel_time string, jam_score string"
+ROW_COLUMNS = ("route_id", "seq", "day", "departure", "travel_time", "jam_score")
 
 
-def _text(value) -> str:
-    return "" if value is None or (isinstance(value, float) and pd.isna(value)) else str(value)
+def _number(folder: str) -> int:
+    return int(folder.split("/batch=")[-1].split("/")[0])
 
 
-def _line(departure, travel_time, jam_score) -> str:
-    return (f"{_text(departure)} -- Travel Time: {_text(travel_time)}"
-            f" - Jam Score: {_text(jam_score)}\n")
+def last_rows_before(spark: SparkSession, outbox_path: str, batch_id: int) -> DataFrame:
+    """Each route's last rows as the micro-batch before `batch_id` left them."""
+    complete = [f.removesuffix("/_SUCCESS") for f in list_folders(spark, f"{outbox_path}/last_rows/batch=*/_SUCCESS")]
+    earlier = [f for f in complete if _number(f) < batch_id]
+    if not earlier:
+        return spark.createDataFrame([], ROW_SCHEMA)
+    return spark.read.schema(ROW_SCHEMA).parquet(max(earlier, key=_number))
 
 
-def digest_rows(route_id: int, rows: pd.DataFrame, last: tuple | None,
-                trigger: str = DIGEST_TRIGGER_SLOT) -> tuple[list[tuple], tuple | None]:
-    """Digests for the trigger rows of one route's new rows, given the last row seen before.
+def add_digests(new_rows: DataFrame, batch_id: int, outbox_path: str, length: int = DIGEST_ROWS) -> None:
+    """Write the digests of one micro-batch's trigger rows, and the last rows for the next one.
 
-    Returns the digests and the new last row.  Rows at or below the last
-    seen seq are replays and are skipped.
+    Rows at or below the last seen seq of their route are replays and are skipped.
     """
-    rows = rows.drop_duplicates("seq").sort_values("seq")
-    if last is not None:
-        rows = rows[rows["seq"] > last[0]]
-    out = []
-    for row in rows.itertuples(index=False):
-        departure = row.departure
-        if isinstance(departure, str) and departure.strip(_WS) == trigger:
-            body = f"Route {route_id} Traffic Update:\n\n"
-            if last is not None:
-                body += _line(last[1], last[2], last[3])
-            body += _line(departure, row.travel_time, row.jam_score)
-            subject = f"Route {route_id} Jam Scores ({_text(row.day)})"
-            out.append((route_id, int(row.seq), subject, body))
-        last = (int(row.seq), departure, row.travel_time, row.jam_score)
-    return out, last
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-    route_id = int(key[0])
-    last = None
-    if state.exists:
-        seq, departure, travel_time, jam_score = state.get
-        last = (int(seq), departure, travel_time, jam_score)
-    frames = list(batches)
-    rows = pd.concat(frames) if frames else pd.DataFrame()
-    digests, last = digest_rows(route_id, rows, last) if len(rows) else ([], last)
-    if last is not None:
-        state.update(last)
-    yield pd.DataFrame(digests, columns=["route_id", "seq", "subject", "body"])
+    spark = new_rows.sparkSession
+    last = last_rows_before(spark, outbox_path, batch_id)
+    # One row per route; adaptive execution broadcasts it when small and splits a busy route when not.
+    seen = last.groupBy("route_id").agg(F.max("seq").alias("_seen"))
+
+    def unseen(rows: DataFrame) -> DataFrame:
+        return (rows.join(seen, "route_id", "left")
+                .where(F.col("_seen").isNull() | (F.col("seq") > F.col("_seen"))).drop("_seen"))
+
+    known = last.unionByName(unseen(new_rows.select(*ROW_COLUMNS))).persist()
+    write_parquet(unseen(probe_digests(known, length=length)), f"{outbox_path}/digests/batch={batch_id}")
+    # dense_rank keeps replays together; its limit applies in each task before the shuffle.
+    newest = F.dense_rank().over(Window.partitionBy("route_id").orderBy(F.desc("seq")))
+    kept = known.withColumn("_newest", newest).where(F.col("_newest") <= max(1, length - 1)).drop("_newest")
+    write_parquet(kept.dropDuplicates(["seq"]), f"{outbox_path}/last_rows/batch={batch_id}")
+    known.unpersist()
 
 
 def start_digests(spark: SparkSession, source_dir: str, outbox_path: str, checkpoint: str,
                   max_files_per_trigger: int | None = None,
-                  available_now: bool = True) -> StreamingQuery:
-    """Stream the raw log (files landing in seq order) into an outbox of digests.
+                  available_now: bool = True, length: int = DIGEST_ROWS) -> StreamingQuery:
+    """Stream the raw log (files landing in seq order) into an outbox of digests of `length` rows.
 
-    Grouped by route with `applyInPandasWithState`; each group's rows in a
-    micro-batch arrive as Arrow batches.  The file sink and the checkpoint
-    together make the outbox exactly-once across restarts.
+    Read the outbox with `read_outbox`; each digest is in it once, also after a restart.
     """
     schema = spark.read.parquet(source_dir).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(source_dir).select(
-        "route_id", "seq", "day", "departure", "travel_time", "jam_score")
-    digests = rows.groupBy("route_id").applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = (digests.writeStream.format("parquet").option("path", outbox_path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        add_digests(batch, batch_id, outbox_path.rstrip("/"), length)
+
+    writer = (reader.parquet(source_dir).writeStream.foreachBatch(each_batch)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_outbox(spark: SparkSession, outbox_path: str) -> DataFrame:
-    return spark.read.parquet(outbox_path)
+    return spark.read.parquet(f"{outbox_path.rstrip('/')}/digests").drop("batch")

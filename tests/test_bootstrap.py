@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from travel_analytics.config import WEEKDAYS
-from travel_analytics.operators.bootstrap import bootstrap_confidence_bands, poisson_weights
+from travel_analytics.operators.bootstrap import Sums, _finished, bootstrap_confidence_bands, poisson_weights
 
 REPLICATES, POINTS, SEED = 40, 6, 11
 SLOTS = ("08:30", "08:40")
@@ -137,3 +137,17 @@ def test_weights_do_not_depend_on_partitioning(spark):
         F.coalesce("point", F.lit(-1)), F.round("lower", 8), F.round("upper", 8)).collect()))
         for c in (clean.coalesce(1), clean.repartition(7)))
     assert one == many
+
+
+def test_sums_are_kept_only_for_groups_that_may_span_tasks():
+    """Groups that lie within a task leave it as bands; stored sums do not grow with the number of groups."""
+    def runs(routes):
+        for route in range(routes):
+            for slot in SLOTS:
+                for day in WEEKDAYS:
+                    x = np.arange(4.0) + route
+                    yield (route, slot, day), Sums.of(x, 90 - x, np.ones((4, REPLICATES)))
+
+    few, many = ([r for r in _finished(runs(n), POINTS) if r[-1]] for n in (3, 30))
+    assert len(few) == len(many) == 2 * (1 + len(WEEKDAYS) + 1 + 1)
+    assert {r[1] for r in many} == {0, 29}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import raw_log
 from travel_analytics.operators import cleaning, daily, features
 from travel_analytics.plans import jobs, refresh
-from travel_analytics.sources.outputs import list_folders, table_complete
+from travel_analytics.sources.outputs import list_folders, table_complete, write_csv
 from travel_analytics.sources.tables import read_table, scan_raw_log_csv
 
 
@@ -55,6 +55,17 @@ def test_refresh_with_one_output_missing_rebuilds(spark, sf0001, scratch_dir):
     assert counts["daily"] > 0 and counts["prepared"] > 0
 
 
+def test_refresh_stores_parquet_and_reuses_csv(spark, sf0001, scratch_dir):
+    log = read_table(spark, sf0001, "traffic_log")
+    built = refresh.load_or_build(spark, log, f"{scratch_dir}/new")
+    assert list_folders(spark, f"{scratch_dir}/new/build-*/prepared/*.parquet")
+    for table, name in zip(built, ("prepared", "daily")):
+        write_csv(table, f"{scratch_dir}/old/build-0/{name}")
+    for table, stored in zip(built, refresh.load_or_build(spark, log.limit(0), f"{scratch_dir}/old")):
+        assert stored.dtypes == table.dtypes
+        assert sorted(map(str, stored.collect())) == sorted(map(str, table.collect()))
+
+
 def _ranks(values):
     return sorted(values)
 

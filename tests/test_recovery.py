@@ -84,3 +84,11 @@ def test_measured_baselines_rescore_the_log(spark, routes):
     rows = recovery.rescored(cleaning.clean_observations(_log(spark)), baselines).collect()
     assert {(r["route_id"], str(r["date"])): r["new_score"] for r in rows} == pytest.approx({
         (1, "2025-03-03"): 500 / 6, (1, "2025-03-08"): 500 / 6, (2, "2025-03-05"): 50.0})
+
+
+def test_replies_are_read_once(spark, routes, scratch_dir):
+    _replies(spark).write.parquet(f"{scratch_dir}/replies")
+    lost = recovery.lost_observations(spark.read.parquet(f"{scratch_dir}/replies"), routes,
+                                      cleaning.clean_observations(_log(spark)))
+    plan = lost._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "body#" in line for line in plan.splitlines()) == 1

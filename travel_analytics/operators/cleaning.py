@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from travel_analytics.config import REQUIRED_LOG_COLUMNS
@@ -59,12 +59,12 @@ def require_log_columns(df: DataFrame) -> DataFrame:
     return normalize_columns(df)
 
 
-def stage_log(raw: DataFrame) -> DataFrame:
+def stage_log(raw: DataFrame, *more: Column) -> DataFrame:
     """Cheap first pass over raw rows: strict date, slot label; measures stay text.
 
     `date` is DateType or null, `departure` is trimmed ('nan' when blank),
     the logged weekday is kept as `logged_day` and the measures as
-    `_score_text` and `_time_text`.
+    `_score_text` and `_time_text`.  `more` are further columns to keep.
     """
     df = require_log_columns(raw)
     return df.select(
@@ -75,6 +75,7 @@ def stage_log(raw: DataFrame) -> DataFrame:
         F.col("day").alias("logged_day"),
         F.col("jam_score").alias("_score_text"),
         F.col("travel_time").alias("_time_text"),
+        *more,
     )
 
 
@@ -119,6 +120,11 @@ def keep_last(valid: DataFrame) -> DataFrame:
                 F.max_by("travel_time_min", "seq").alias("travel_time_min")))
 
 
+def valid_seq() -> Column:
+    """The seq of a parsed row, null unless both measures are positive."""
+    return F.when((F.col("jam_score") > 0) & (F.col("travel_time_min") > 0), F.col("seq"))
+
+
 def clean_observations(raw_log: DataFrame) -> DataFrame:
     """Clean, typed rows: one per route, date and departure label.
 
@@ -132,12 +138,10 @@ def clean_observations(raw_log: DataFrame) -> DataFrame:
     # each map task collapses its replays and superseded readings, so even a
     # group of copies holding a large share of the log crosses the network
     # as one row per task.
-    ok = (F.col("jam_score") > 0) & (F.col("travel_time_min") > 0)
-    valid_seq = F.when(ok, F.col("seq"))
     clean = (rows.groupBy(*KEY).agg(
-        F.max(valid_seq).alias("seq"),
-        F.max_by("jam_score", valid_seq).alias("jam_score"),
-        F.max_by("travel_time_min", valid_seq).alias("travel_time_min"))
+        F.max(valid_seq()).alias("seq"),
+        F.max_by("jam_score", valid_seq()).alias("jam_score"),
+        F.max_by("travel_time_min", valid_seq()).alias("travel_time_min"))
         .filter(F.col("seq").isNotNull()))
     return clean.select("route_id", "date", "departure", "seq",
                         weekday_name("date").alias("day"), "jam_score", "travel_time_min")

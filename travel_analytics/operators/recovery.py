@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from travel_analytics.config import DEFAULT_BASELINE_MIN
 from travel_analytics.functions.probes import FREE_FLOW_PATH, congestion_score, duration_seconds
 from travel_analytics.operators.audit import probe_slots
-from travel_analytics.operators.cleaning import KEY, clean_observations
+from travel_analytics.operators.cleaning import KEY, parse_measures, stage_log, valid_seq
 from travel_analytics.operators.probes import LOG_ROW_COLUMNS, ingest_probe_responses
 
 
@@ -33,8 +33,11 @@ def route_slot_reliability(routes: DataFrame, route_slots: DataFrame, responses:
 def lost_observations(responses: DataFrame, routes: DataFrame, clean: DataFrame) -> DataFrame:
     """Log rows of usable replies whose route, date and slot have no clean observation."""
     rows = ingest_probe_responses(responses, routes).select(*LOG_ROW_COLUMNS)
-    lost = clean_observations(rows).join(clean.select(*KEY), list(KEY), "left_anti").select("seq")
-    return rows.join(lost, "seq", "left_semi").select(*LOG_ROW_COLUMNS)
+    # What the log has goes first; only the measures of lost readings are parsed and compared with their retries.
+    lost = (stage_log(rows, F.struct(*LOG_ROW_COLUMNS).alias("row"))
+            .join(clean.select(*KEY), list(KEY), "left_anti"))
+    return (parse_measures(lost).groupBy(*KEY).agg(F.max_by("row", valid_seq()).alias("row"))
+            .where("date IS NOT NULL AND row IS NOT NULL").select("row.*"))
 
 
 def measured_baselines(responses: DataFrame, routes: DataFrame) -> DataFrame:

@@ -97,6 +97,18 @@ def test_daily_stream_equals_batch_with_restart(spark, sf0001, scratch_dir):
     assert _rows(stream_daily.stored_summary(spark, table)) == _rows(batch)
 
 
+def test_daily_stream_bounds_its_batches(spark, sf0001, scratch_dir):
+    src = os.path.join(sf0001, "traffic_log.parquet")
+    landed, table = f"{scratch_dir}/landed", f"{scratch_dir}/daily"
+    _land(src, landed, 0, _count(src), 3)
+    two = 2 * max(os.path.getsize(f"{landed}/{name}") for name in os.listdir(landed))
+    stream_daily.start_daily_summary(spark, landed, table, f"{scratch_dir}/store", f"{scratch_dir}/ckpt",
+                                     max_batch_bytes=two).awaitTermination()
+    assert len(current_versions(spark, table)) == 2
+    batch = daily.daily_summary(cleaning.clean_observations(read_table(spark, sf0001, "traffic_log")))
+    assert _rows(stream_daily.stored_summary(spark, table)) == _rows(batch)
+
+
 @pytest.mark.parametrize("cut", [0.3, 0.7])
 def test_merge_is_idempotent_and_equals_rebuild(spark, sf0001, scratch_dir, cut):
     log = read_table(spark, sf0001, "traffic_log")

@@ -95,13 +95,14 @@ def _tails(values: np.ndarray) -> np.ndarray:
     below, share = zip(*(divmod(t * (len(values) - 1), 1) for t in TAILS))
     low = np.array(below, int)
     share = np.array(share).reshape(-1, *[1] * (values.ndim - 1))
-    return ordered[low] + (ordered[np.minimum(low + 1, len(values) - 1)] - ordered[low]) * share
+    a, b = ordered[low], ordered[np.minimum(low + 1, len(values) - 1)]
+    return np.where(a == b, a, a * (1 - share) + b * share)
 
 
 class Sums:
     """Sums of some rows of a group: weighted ones for each replicate, and moments of the rows themselves.
 
-    `weighted` has a row for each of w, wx, wy, wxx, wxy; `moments` is n, the means of x and y,
+    `weighted` has a row for each of w, wx, wy, wxx, wxy; `moments` is n, the sums of x and y,
     the centred sums of xx and xy, and the smallest and largest x.
     """
 
@@ -111,17 +112,17 @@ class Sums:
     @classmethod
     def of(cls, x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> Sums:
         n = len(x)
-        mean_x, mean_y = x.sum() / n, y.sum() / n
-        dx, dy = x - mean_x, y - mean_y
+        sum_x, sum_y = x.sum(), y.sum()
+        dx, dy = x - sum_x / n, y - sum_y / n
         return cls(np.array([np.ones(n), x, y, x * x, x * y]) @ weights,
-                   np.array([n, mean_x, mean_y, dx @ dx, dx @ dy, x.min(), x.max()]))
+                   np.array([n, sum_x, sum_y, dx @ dx, dx @ dy, x.min(), x.max()]))
 
     def __add__(self, other: Sums) -> Sums:
         (n, x, y, xx, xy, low, high), (m, u, v, uu, uv, low2, high2) = self.moments, other.moments
-        share = m / (n + m)
+        dx, dy, both = u / m - x / n, v / m - y / n, n * m / (n + m)
         return Sums(self.weighted + other.weighted, np.array([
-            n + m, x + (u - x) * share, y + (v - y) * share, xx + uu + (u - x) ** 2 * n * share,
-            xy + uv + (u - x) * (v - y) * n * share, min(low, low2), max(high, high2)]))
+            n + m, x + u, y + v, xx + uu + dx * dx * both, xy + uv + dx * dy * both,
+            min(low, low2), max(high, high2)]))
 
     def to_bytes(self) -> bytes:
         return np.concatenate([self.moments, self.weighted.ravel()]).tobytes()
@@ -134,7 +135,7 @@ class Sums:
 
 def _line_band(sums: Sums, points: int) -> list[tuple]:
     """The regression band: point, travel time, estimate, lower, upper, replicates."""
-    n, mean_x, mean_y, xx, xy, low, high = sums.moments
+    n, sum_x, sum_y, xx, xy, low, high = sums.moments
     if n < 3 or low == high:
         return []
     sw, swx, swy, swxx, swxy = sums.weighted[:, sums.weighted[0] > 0]
@@ -145,7 +146,7 @@ def _line_band(sums: Sums, points: int) -> list[tuple]:
     slope, middle_x, middle_y = (sxy[line] / sxx[line])[:, None], (swx / sw)[line, None], (swy / sw)[line, None]
     x = low + (high - low) * np.arange(points) / (points - 1)
     lower, upper = _tails(middle_y + slope * (x - middle_x))
-    estimate = mean_y + xy / xx * (x - mean_x)
+    estimate = sum_y / n + xy / xx * (x - sum_x / n)
     return [*zip(range(points), x.tolist(), estimate.tolist(), lower.tolist(), upper.tolist(),
                  [int(line.sum())] * points)]
 
@@ -156,7 +157,7 @@ def _mean_band(sums: Sums) -> list[tuple]:
     if not len(sw):
         return []
     lower, upper = _tails(swx / sw)
-    return [(None, None, float(sums.moments[1]), float(lower), float(upper), len(sw))]
+    return [(None, None, float(sums.moments[1] / sums.moments[0]), float(lower), float(upper), len(sw))]
 
 
 def _band(group: tuple, sums: Sums, points: int) -> list[tuple]:

@@ -75,6 +75,13 @@ def test_export_is_in_one_order(spark, log, scratch_dir, outputs):
     assert sorted(map(str, back.collect())) == sorted(map(str, wanted["prepared"].select(back.columns).collect()))
 
 
+def test_daily_export_is_shuffled_once(spark, log):
+    clean = cleaning.clean_observations(log).localCheckpoint()
+    table = csv_files.daily_by_range(clean).orderBy("route_id", "date")
+    assert table._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert table.collect() == daily.daily_summary(clean).orderBy("route_id", "date").collect()
+
+
 def test_later_runs_find_earlier_outputs(spark, sf0001, outputs):
     first = {tuple(r) for r in jobs.ingest_probe_responses(spark, sf0001).collect()}
     again = [tuple(r) for r in jobs.ingest_probe_responses(spark, sf0001).collect()]

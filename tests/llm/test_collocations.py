@@ -47,12 +47,30 @@ def test_invented_texts(spark, monkeypatch, most):
     rows += [(None, "en"), ("", "de"), (" . ,", None), ("same words here again " * 200, "es"), rows[0], rows[0]]
     docs = spark.createDataFrame([(i, t, k, 1, "c", 2) for i, (t, k) in enumerate(rows)], SCHEMA).repartition(3)
     monkeypatch.setattr(collocations, "COUNTED", 1000)
+    monkeypatch.setattr(collocations, "CANDIDATES", 50)
+    monkeypatch.setattr(collocations, "GROUP_WORDS", 100)
     found = collocations.collocations(collocations.frequent_phrases(docs, support=20))
     got = collocations.first_of_each_language(found, most)
     assert sorted((r.lang, r["rank"], r.phrase, r.a, r.l, r.r, r.n, r.score) for r in got.collect()) == expected(
         rows, 20, most)
 
 
+def test_counts_take_less_room_than_the_texts(spark, monkeypatch):
+    draw = random.Random(5)
+    names = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(2000)]
+    docs = spark.createDataFrame([(i, " ".join(draw.choices(names, k=1000)), "en", 1, "c", 2) for i in range(300)],
+                                 SCHEMA).repartition(2)
+    passed, plain = [], type(docs).mapInArrow
+
+    def kept(*args):
+        passed.append(plain(*args))
+        return passed[-1]
+    monkeypatch.setattr(type(docs), "mapInArrow", kept)
+    collocations.frequent_phrases(docs, support=20)
+    assert len(passed) == 5
+    assert sum(table.toArrow().nbytes for table in passed) < docs.select("text").toArrow().nbytes
+
+
 def test_no_texts(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert collocations.collocations(collocations.frequent_phrases(none)).collect() == []

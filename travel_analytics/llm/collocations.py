@@ -9,18 +9,24 @@ A shard is a fixed share of the corpus, spread over many tasks, and so the lower
 support does not fall as the corpus grows.  Within the shards longer phrases are only
 counted where their parts are frequent.  Tasks know these parts from a bitmap of fixed
 size; where two phrases share a bit, one is counted in vain, and none is lost.
+
+What tasks count is shuffled in packed groups: sorted keys as the gaps between them,
+and candidates as sorted text, each with its number.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from travel_analytics.llm import text as words_of
+from travel_analytics.llm.packing import compressed, decompressed, from_planes, planes
 from travel_analytics.llm.storage import stored
 
 SUPPORT, LONGEST = 100, 5
@@ -31,7 +37,13 @@ SHARDS = 8
 FILTER_BITS = 1 << 26
 
 # Phrases that a task counts together before it passes them on.
-COUNTED = 800_000
+COUNTED = 2_000_000
+
+# Different candidates that a task holds with their words before it passes them on.
+CANDIDATES = 400_000
+
+# Words of a shard whose phrases are added up in one group.
+GROUP_WORDS = 4_000_000
 
 _BREAK = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])
 _WORD = ~_BREAK & ~np.isin(np.arange(256), [0x20, 0x09])
@@ -83,38 +95,71 @@ def _sizes(prepared: DataFrame) -> DataFrame:
     return cells.join(cells.groupBy("lang").agg(F.sum("words").alias("total")), "lang")
 
 
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
+
+
 def _mine(prepared: DataFrame, sizes: DataFrame, lengths: range, part: int, known: np.ndarray,
-          support: int) -> np.ndarray:
+          support: int, groups: int) -> np.ndarray:
     """Mark the phrases of some lengths that are frequent in a shard, where their parts of one length are marked."""
     shared = prepared.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        """For each cell and group the last 32 bits of the keys, and how often each occurs."""
+        held: list[np.ndarray] = []
 
         def summed() -> pa.RecordBatch:
-            keys, cells = (np.concatenate(column) for column in zip(*held))
-            # Equal phrases of different shards are counted apart.
-            _, at, n = np.unique(keys ^ words_of.mix(cells.view(np.uint64)), return_index=True, return_counts=True)
-            return pa.RecordBatch.from_pydict({"cell": cells[at], "key": keys[at].view(np.int64), "n": n})
-
+            values = np.sort(np.concatenate(held))
+            first = _starts(values)
+            times, values = np.diff(np.append(first, len(values))), values[first]
+            owner, keys = (values >> np.uint64(32)).astype(np.int64), (values & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            begin = _starts(owner)
+            gaps = np.diff(keys, prepend=0)
+            gaps[begin] = keys[begin]
+            bounds = np.append(begin, len(keys)).tolist()
+            packed = [compressed(planes(gaps[a:b]) + planes(times[a:b])) for a, b in itertools.pairwise(bounds)]
+            return pa.RecordBatch.from_pydict({
+                "cell": np.array(list(numbers), np.int64)[owner[begin] // groups], "part": owner[begin] % groups,
+                "size": np.diff(bounds), "counts": pa.array(packed, pa.binary())})
+
+        numbers: dict[int, int] = {}
         for batch in words_of.slices(batches):
-            words, cells = _Words(batch, lengths[-1]), batch.column(3).to_numpy()
+            words = _Words(batch, lengths[-1])
+            cells = np.array([numbers.setdefault(cell, len(numbers)) for cell in batch.column(3).to_pylist()], np.uint64)
             for n in lengths:
                 at = words.chosen(n, part, shared.value) if part else np.flatnonzero(words.inside[n - 1])
-                held.append((words.keys[n - 1][at], cells[words.text[at]]))
-            if sum(len(keys) for keys, _ in held) >= COUNTED:
+                keys = words.keys[n - 1][at]
+                owner = cells[words.text[at]] * np.uint64(groups) + (keys >> np.uint64(32)) % np.uint64(groups)
+                held.append((owner << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF)))
+            if sum(map(len, held)) >= COUNTED:
                 yield summed()
                 held = []
         if held:
             yield summed()
 
-    counted = (prepared.mapInArrow(count, "cell long, key long, n long")
-               .groupBy("cell", "key").agg(F.sum("n").alias("n")))
-    frequent = counted.join(sizes.drop("lang"), "cell").where(
-        F.col("n").cast("decimal(20, 0)") * F.col("total") >= F.col("words").cast("decimal(20, 0)") * support)
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The keys of a group that reach the cell's share of the support."""
+        keys, times, least = np.zeros(0, np.uint32), np.zeros(0, np.int64), 0
+        for batch in batches:
+            least = batch["least"][0].as_py()
+            found = [from_planes(decompressed(counts, 8 * size)[at:at + 4 * size]) for counts, size in
+                     zip(batch["counts"], batch["size"].to_pylist()) for at in (0, 4 * size)]
+            keys = np.concatenate([keys, *(np.cumsum(gaps, dtype=np.uint32) for gaps in found[::2])])
+            times = np.concatenate([times, *found[1::2]])
+            order = np.argsort(keys)
+            keys = keys[order]
+            first = _starts(keys)
+            keys, times = keys[first], np.add.reduceat(times[order], first)
+        yield pa.RecordBatch.from_arrays([pa.array(keys[times >= least].astype(np.int64))], ["key"])
+
+    least = F.expr(f"(words * {support} + total - 1) div total").alias("least")
     place = F.col("key").bitwiseAND(FILTER_BITS - 1)
-    bits = (frequent.select(F.shiftrightunsigned(place, 6).cast("int").alias("slot"),
-                            F.expr(f"shiftleft(1L, cast(key & 63 as int))").alias("bit"))
+    bits = (prepared.mapInArrow(count, "cell long, part long, size long, counts binary")
+            .join(sizes.where("words > 0").select("cell", least), "cell")
+            .groupBy("cell", "part").applyInArrow(frequent, "key long")
+            .select(F.shiftrightunsigned(place, 6).cast("int").alias("slot"),
+                    F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bit"))
             .groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow())
     marked = known.copy()
     marked[bits["slot"].to_numpy()] |= bits["bits"].to_numpy().view(np.uint64)
@@ -122,6 +167,52 @@ def _mine(prepared: DataFrame, sizes: DataFrame, lengths: range, part: int, know
     return marked
 
 
+class _Candidates:
+    """Different candidates with their languages, their words and how often they occur."""
+
+    def __init__(self):
+        self.keys, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.times = np.zeros(0, np.int64)
+        self.phrases: list[bytes] = []
+        self.langs: list[str] = []
+
+    def add(self, words: _Words, langs: list[str], known: np.ndarray) -> None:
+        """Count the marked phrases of some texts."""
+        begins = [words.chosen(n, n, known) for n in range(1, len(words.keys) + 1)]
+        keys, first, times = np.unique(np.concatenate([k[at] for k, at in zip(words.keys, begins)]),
+                                       return_index=True, return_counts=True)
+        at = np.searchsorted(self.keys, keys)
+        held = np.append(self.keys, np.uint64(0))[at] == keys
+        held &= at < len(self.keys)
+        self.times[self.place[at[held]]] += times[held]
+        begin = np.concatenate(begins)[first[~held]]
+        last = np.concatenate([b + n for n, b in enumerate(begins)])[first[~held]]
+        raw = words.data.tobytes()
+        self.keys = np.insert(self.keys, at[~held], keys[~held])
+        self.place = np.insert(self.place, at[~held], len(self.phrases) + np.arange(len(begin)))
+        self.times = np.append(self.times, times[~held])
+        self.phrases += [b" ".join(raw[a:b].lower().split())
+                         for a, b in zip(words.start[begin].tolist(), words.end[last].tolist())]
+        self.langs += [langs[i] for i in words.text[begin].tolist()]
+
+    def packed(self, groups: int) -> pa.RecordBatch:
+        """For each language and group the phrases in order, behind their numbers."""
+        part = np.empty(len(self.keys), np.int64)
+        part[self.place] = self.keys % np.uint64(groups)
+        owned: dict[tuple[str, int], list[tuple[bytes, int]]] = {}
+        for lang, group, phrase, n in zip(self.langs, part.tolist(), self.phrases, self.times.tolist()):
+            owned.setdefault((lang, group), []).append((phrase, n))
+        rows = []
+        for (lang, group), own in owned.items():
+            phrases, times = zip(*sorted(own))
+            body = planes(np.array(times)) + b"\n".join(phrases)
+            rows.append((lang, group, len(own), len(body), compressed(body)))
+        columns = zip(*rows) if rows else [[]] * 5
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(columns, kinds)],
+                                          ["lang", "part", "size", "length", "counts"])
+
+
 def frequent_phrases(documents: DataFrame, support: int = SUPPORT, longest: int = LONGEST) -> DataFrame:
     """lang, phrase, n_words, n (how often it occurs) and total (all words of the language), for each
     phrase of up to `longest` words that occurs `support` times in its language.
@@ -133,43 +224,41 @@ def frequent_phrases(documents: DataFrame, support: int = SUPPORT, longest: int
     """
     prepared = _prepared(documents)
     sizes = stored(_sizes(prepared), "sizes")
+    groups = 1 + (sizes.agg(F.max("words")).first()[0] or 0) // GROUP_WORDS
     known = np.zeros(FILTER_BITS // 64, np.uint64)
-    known = _mine(prepared, sizes, range(1, 2), 0, known, support)
-    known = _mine(prepared, sizes, range(2, 3), 1, known, support)
+    known = _mine(prepared, sizes, range(1, 2), 0, known, support, groups)
+    known = _mine(prepared, sizes, range(2, 3), 1, known, support, groups)
     if longest > 2:
-        known = _mine(prepared, sizes, range(3, longest + 1), 2, known, support)
+        known = _mine(prepared, sizes, range(3, longest + 1), 2, known, support, groups)
     shared = prepared.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count the candidates of all shards, with their words."""
-        held: list[tuple] = []
-
-        def summed() -> pa.RecordBatch:
-            keys, times = (np.concatenate([h[i] for h in held]) for i in (0, 1))
-            _, at, place = np.unique(keys, return_index=True, return_inverse=True)
-            lang, phrase, size = (pa.concat_arrays([h[i] for h in held]).take(pa.array(at)) for i in (2, 3, 4))
-            return pa.RecordBatch.from_pydict({"lang": lang, "phrase": phrase, "n_words": size, "n": np.bincount(
-                place, weights=times, minlength=len(at)).astype(np.int64)})
-
+        found = _Candidates()
         for batch in words_of.slices(batches):
-            words = _Words(batch, longest)
-            raw = words.data.tobytes()
-            for n in range(1, longest + 1):
-                begin = words.chosen(n, n, shared.value)
-                keys, first, times = np.unique(words.keys[n - 1][begin], return_index=True, return_counts=True)
-                begin = begin[first]
-                phrases = [b" ".join(raw[a:b].lower().split()) for a, b in
-                           zip(words.start[begin].tolist(), words.end[begin + n - 1].tolist())]
-                held.append((keys, times, batch.column(1).take(pa.array(words.text[begin])),
-                             pa.array(phrases, pa.binary()).cast(pa.string()), pa.array([n] * len(keys), pa.int32())))
-            if sum(len(h[0]) for h in held) >= COUNTED // 2:
-                yield summed()
-                held = []
-        if held:
-            yield summed()
-
-    return (prepared.mapInArrow(count, "lang string, phrase string, n_words int, n long")
-            .groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n")).where(F.col("n") >= support)
+            found.add(_Words(batch, longest), batch.column(1).to_pylist(), shared.value)
+            if len(found.phrases) >= CANDIDATES:
+                yield found.packed(groups * SHARDS)
+                found = _Candidates()
+        yield found.packed(groups * SHARDS)
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up the candidates of a group and keep the frequent ones."""
+        total, lang = pa.table({"phrase": pa.array([], pa.string()), "n": pa.array([], pa.int64())}), None
+        for batch in batches:
+            lang, parts = batch["lang"][0].as_py(), [total]
+            for size, length, counts in zip(batch["size"].to_pylist(), batch["length"].to_pylist(), batch["counts"]):
+                body = decompressed(counts, length)
+                parts.append(pa.table({"phrase": pa.array(body[4 * size:].split(b"\n"), pa.binary()).cast(pa.string()),
+                                       "n": from_planes(body[:4 * size]).astype(np.int64)}))
+            total = pa.concat_tables(parts).group_by("phrase").aggregate([("n", "sum")]).rename_columns(["phrase", "n"])
+        total = total.filter(pc.greater_equal(total["n"], support)).combine_chunks()
+        spaces = pc.count_substring(total["phrase"], " ")
+        yield from pa.table({"lang": pa.array([lang] * len(total), pa.string()), "phrase": total["phrase"],
+                             "n_words": pc.add(spaces, 1).cast(pa.int32()), "n": total["n"]}).to_batches()
+
+    return (prepared.mapInArrow(count, "lang string, part long, size long, length long, counts binary")
+            .groupBy("lang", "part").applyInArrow(added, "lang string, phrase string, n_words int, n long")
             .join(sizes.select("lang", "total").distinct(), "lang"))
 
 

@@ -20,7 +20,7 @@ SCHEMA = "doc_id long, text string, slice int, words string, part int"
 def texts():
     draw = random.Random(2)
     odd = [None, "", " ", "   ", "\n", "a", " a", "a ", "  two  spaces  ", "▁", "a▁b ▁▁c", "tab\tand\r\nline ",
-           "Ünï cödé 日本 😀 ① it's they're x'll 'sx", "　wide\xa0space", "<s> </s> <0x41> <|endoftext|>", "\0nul",
+           "Ünï cödé 日本 😀 ① it's they're x'll 'sx", "　wide\xa0space", "<s> </s> <0x41> <|endoftext|>", "\0nul", "\1\2 \0 \1\3 \1\0\3 \0\0",
            "a" * 5000, "ab" * 700, "".join(draw.choices("etaoinshrdlu", k=3000)), " " * 3000 + "x",
            "-" * 300, "é" * 150]
     words = ["".join(draw.choices("abcdeéß", k=draw.randint(1, 9))) for _ in range(300)]
@@ -56,6 +56,22 @@ def test_byte_pairs_equal_the_library(spark, docs, texts):
     assert tokens.encode_documents(docs.where("doc_id < 0"), ranks).collect() == []
 
 
+def test_slices_take_less_room_than_the_texts(spark, monkeypatch):
+    draw = random.Random(6)
+    words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(100_000)]
+    docs = spark.createDataFrame([(i, " ".join(draw.choices(words, k=1000)), 1, "x", 2) for i in range(200)],
+                                 SCHEMA).coalesce(1)
+    passed, plain = [], type(docs).mapInArrow
+
+    def kept(*args):
+        passed.append(plain(*args))
+        return passed[-1]
+    monkeypatch.setattr(type(docs), "mapInArrow", kept)
+    pieces.encode_documents(docs, pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    slices = passed[0].toArrow()
+    assert slices.nbytes < 0.8 * docs.select("text").toArrow().nbytes
+
+
 def test_long_words_end_soon():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from travel_analytics.llm import text as words_of
+from travel_analytics.llm.packing import from_planes, planes
 
 # Bytes of text in a slice, and bytes of text for each part of the word table.
 SLICE_BYTES, PART_BYTES = 24 << 20, 8 << 20
@@ -60,16 +61,6 @@ def _unpacked(body: pa.Scalar) -> list[pa.Array]:
     return pa.ipc.open_stream(body.as_buffer()).read_next_batch().columns
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """Numbers below 2^32, all first bytes together and so on, which compress well."""
-    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
-
-
-def _from_planes(data: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
-
-
 def _numbered(parts: list[tuple], count: int) -> tuple[bytes, bytes, pa.Array, np.ndarray]:
     """Texts as numbers of words, frequent ones first, and the distinct words.
 
@@ -87,14 +78,35 @@ def _numbered(parts: list[tuple], count: int) -> tuple[bytes, bytes, pa.Array, n
         numbers.append(number[place[ends[k]:ends[k + 1]]][p[4]])
     numbers = np.concatenate(numbers)
     bounds = pa.array(np.cumsum(np.concatenate([[0], *(np.diff(p[5]) for p in parts)]), dtype=np.int32))
-    low, high = (pa.ListArray.from_arrays(bounds, pa.array(n)) for n in (numbers.astype(np.uint8), numbers >> 8))
+    # The bytes of the numbers apart, which compresses better.
+    digits = (pa.ListArray.from_arrays(bounds, pa.array(n)) for n in (
+        numbers.astype(np.uint8), (numbers >> 8).astype(np.uint8), (numbers >> 16).astype(np.uint16)))
     share = (known[by] % np.uint64(count)).astype(np.int32)
     order = np.argsort(share, kind="stable")
-    return (_packed(pa.concat_arrays([p[0] for p in parts]), low, high), _packed(pa.array(share)),
+    return (_packed(pa.concat_arrays([p[0] for p in parts]), *digits), _packed(pa.array(share)),
             pa.concat_arrays([p[2] for p in parts]).take(pa.array(at[by][order])),
             np.searchsorted(share[order], np.arange(count + 1)))
 
 
+def _joined(words: pa.ListArray) -> pa.Array:
+    """Each list of words as one string, which takes less room than an array; zero bytes stand between words."""
+    plain = pc.replace_substring(pc.replace_substring(words.values, "\1", "\1\3"), "\0", "\1\2")
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, plain), "\0")
+
+
+def _separate(joined: pa.Array) -> pa.ListArray:
+    """The lists of words that `_joined` got."""
+    words = pc.split_pattern(joined, "\0")
+    plain = pc.replace_substring(pc.replace_substring(words.values, "\1\2", "\0"), "\1\3", "\1")
+    return pa.ListArray.from_arrays(words.offsets, plain)
+
+
+def _each_word(joined: Column) -> Column:
+    """The words that `_joined` got, in one array; null if there are none."""
+    return F.transform(F.split(joined, "\0"), lambda word: F.replace(
+        F.replace(word, F.lit("\1\2"), F.lit("\0")), F.lit("\1\3"), F.lit("\1")))
+
+
 def encode_words(documents: DataFrame, split: Split, segment: Callable[[list[str]], list[list[int]]],
                  encode: Callable[[Column], Column] = lambda word: F.lit(None)) -> DataFrame:
     """doc_id and tokens (an array of ids) of every whole text.
@@ -118,7 +130,8 @@ def encode_words(documents: DataFrame, split: Split, segment: Callable[[list[str
             return pa.RecordBatch.from_arrays(
                 [pa.array([key, *filled.tolist()]), pa.array([key] * (len(filled) + 1)),
                  pa.array([texts, *none], pa.binary()), pa.array([shares, *none], pa.binary()),
-                 pa.ListArray.from_arrays(np.append(0, bounds[np.append(filled, count)]).astype(np.int32), words)],
+                 pa.concat_arrays([pa.nulls(1, pa.string()), _joined(pa.ListArray.from_arrays(
+                     bounds[np.append(filled, count)].astype(np.int32), words))])],
                 ["key", "slice", "texts", "shares", "words"])
 
         for part in words_of.slices(batches):
@@ -139,7 +152,7 @@ def encode_words(documents: DataFrame, split: Split, segment: Callable[[list[str
         names = ["key", "part", "sizes", "ids"]
         if asked["key"][0].as_py() < 0:
             return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.binary())], names)
-        words, ids = asked["words"].combine_chunks(), known["ids"].combine_chunks()
+        words, ids = _separate(asked["words"].combine_chunks()), known["ids"].combine_chunks()
         if ids.null_count:
             missing = ids.is_null().to_numpy(zero_copy_only=False)
             found = segment(known["word"].filter(pa.array(missing)).to_pylist())
@@ -152,8 +165,8 @@ def encode_words(documents: DataFrame, split: Split, segment: Callable[[list[str
         size, flat = ids.value_lengths().to_numpy(), ids.flatten().to_numpy()
         own = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])
         ends = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])[own]
-        sizes = [_planes(size[a:b]) for a, b in itertools.pairwise(own.tolist())]
-        packed = [_planes(flat[a:b]) for a, b in itertools.pairwise(ends.tolist())]
+        sizes = [planes(size[a:b]) for a, b in itertools.pairwise(own.tolist())]
+        packed = [planes(flat[a:b]) for a, b in itertools.pairwise(ends.tolist())]
         return pa.table([asked["slice"], asked["key"], pa.array(sizes, pa.binary()), pa.array(packed, pa.binary())],
                         names)
 
@@ -162,15 +175,16 @@ def encode_words(documents: DataFrame, split: Split, segment: Callable[[list[str
         if slices["key"][0].as_py() >= 0:
             return pa.table([pa.array([], id_type), pa.array([], pa.list_(pa.int32()))], names)
         answers = answers.sort_by("part")
-        doc_ids, low, high = _unpacked(slices["texts"][0])
+        doc_ids, *digits = _unpacked(slices["texts"][0])
         order = np.argsort(_unpacked(slices["shares"][0])[0].to_numpy(), kind="stable")
-        sizes, ids = (np.concatenate([np.zeros(0, np.uint32), *map(_from_planes, answers[name])])
+        sizes, ids = (np.concatenate([np.zeros(0, np.uint32), *(from_planes(body.as_buffer()) for body in answers[name])])
                       for name in ("sizes", "ids"))
         size, begin = np.zeros(len(order), np.int32), np.zeros(len(order), np.int64)
         size[order], begin[order] = sizes, np.cumsum(sizes, dtype=np.int64) - sizes
-        bounds, tokens, counts = low.offsets.to_numpy(), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        bounds, tokens, counts = digits[0].offsets.to_numpy(), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
         for a, b in itertools.pairwise([*range(0, len(doc_ids), TEXTS), len(doc_ids)]):
-            places = (high.values.to_numpy()[bounds[a]:bounds[b]] << 8) | low.values.to_numpy()[bounds[a]:bounds[b]]
+            low, middle, high = (d.values.to_numpy()[bounds[a]:bounds[b]].astype(np.uint32) for d in digits)
+            places = (high << 16) | (middle << 8) | low
             length = size[places]
             ends = np.concatenate([[0], np.cumsum(length, dtype=np.int64)])
             at = np.repeat(begin[places] - ends[:-1], length) + np.arange(ends[-1])
@@ -180,11 +194,11 @@ def encode_words(documents: DataFrame, split: Split, segment: Callable[[list[str
             np.cumsum(np.concatenate(counts), dtype=np.int32), np.concatenate(tokens))], names)
 
     id_type = to_arrow_type(columns.schema["doc_id"].dataType)
-    slices = columns.mapInArrow(cut, "key long, slice long, texts binary, shares binary, words array<string>"
+    slices = columns.mapInArrow(cut, "key long, slice long, texts binary, shares binary, words string"
                                 ).repartition(count, "key")
     # All uses of `slices` read every column, else it would be shuffled once for each.
     unused = [F.min("slice").alias("slice"), F.count("texts").alias("texts"), F.count("shares").alias("shares")]
-    known = (slices.withColumn("word", F.explode_outer("words")).groupBy("key", "word").agg(*unused)
+    known = (slices.withColumn("word", F.explode_outer(_each_word(F.col("words")))).groupBy("key", "word").agg(*unused)
              .withColumn("ids", encode(F.col("word")).cast("array<int>")))
     answers = slices.groupBy("key").cogroup(known.groupBy("key")).applyInArrow(
         answered, "key long, part long, sizes binary, ids binary")

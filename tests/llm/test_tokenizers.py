@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 import tiktoken
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from travel_analytics.llm import pieces, queries, tokens
 
@@ -72,6 +73,23 @@ def test_slices_take_less_room_than_the_texts(spark, monkeypatch):
     assert slices.nbytes < 0.8 * docs.select("text").toArrow().nbytes
 
 
+def test_ids_leave_a_task_in_small_batches(spark, monkeypatch):
+    plain = PandasCogroupedOps.applyInArrow
+
+    def watched(groups, func, schema):
+        def bounded(left, right):
+            found = func(left, right)
+            assert all(len(batch) <= 500 for batch in found.to_batches())
+            return found
+        return plain(groups, bounded, schema)
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", watched)
+    ranks = tokens.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    docs = spark.range(3000, numPartitions=1).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    got = {r.doc_id: bytes(r.back).decode() for r in tokens.encode_documents(docs, ranks).select(
+        "doc_id", tokens.decode(F.col("tokens"), ranks).alias("back")).collect()}
+    assert got == {i: f"text {i}" for i in range(3000)}
+
+
 def test_long_words_end_soon():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}

@@ -23,7 +23,7 @@ from travel_analytics.llm import text as words_of
 WINDOW_WORDS = 10
 
 # Bytes of text in a shard, suffixes between two sampled ones, benchmark texts sent at once.
-SHARD_BYTES, SAMPLE_EVERY, BLOCK_ITEMS = 8 << 20, 8, 20_000
+SHARD_BYTES, SAMPLE_EVERY, BLOCK_ITEMS = 4 << 20, 8, 20_000
 
 _END, _OTHER = 0, 1
 

@@ -11,6 +11,7 @@ equal with a probability of about 2^-64 a pair.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -67,6 +68,17 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers outlive their tasks.  What they keep for later use would stand
+    beside the memory that Spark needs for the next stage.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose texts hold at most `most` bytes (one row at least)."""
@@ -80,6 +92,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             last = min(max(last, first + 1), batch.num_rows)
             yield batch.slice(first, last - first)
             first = last
+        give_back_memory()
 
 
 def runs(data: np.ndarray, bounds: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

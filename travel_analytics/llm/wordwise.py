@@ -32,10 +32,11 @@ from travel_analytics.llm import text as words_of
 from travel_analytics.llm.packing import from_planes, planes
 
 # Bytes of text in a slice, and bytes of text for each part of the word table.
-SLICE_BYTES, PART_BYTES = 24 << 20, 8 << 20
+# Larger slices shuffle fewer words, but a task holds a slice in several forms, both in Python and in Arrow's buffers.
+SLICE_BYTES, PART_BYTES = 12 << 20, 8 << 20
 
-# Texts whose ids are put together at once.
-TEXTS = 1000
+# Texts whose ids are put together and leave the task at once.
+TEXTS = 200
 
 # Cuts texts: the bytes, where each word begins and ends in them, and each text's first word.
 Split = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
@@ -146,6 +147,8 @@ def encode_words(documents: DataFrame, split: Split, segment: Callable[[list[str
                 key, parts, held = key - 1, [], 0
         if parts:
             yield rows()
+        parts.clear()
+        words_of.give_back_memory()
 
     def answered(asked: pa.Table, known: pa.Table) -> pa.Table:
         """For each slice the numbers of ids of its words in a part, and the ids."""
@@ -174,6 +177,7 @@ def encode_words(documents: DataFrame, split: Split, segment: Callable[[list[str
         names = ["doc_id", "tokens"]
         if slices["key"][0].as_py() >= 0:
             return pa.table([pa.array([], id_type), pa.array([], pa.list_(pa.int32()))], names)
+        words_of.give_back_memory()  # that of the slice before
         answers = answers.sort_by("part")
         doc_ids, *digits = _unpacked(slices["texts"][0])
         order = np.argsort(_unpacked(slices["shares"][0])[0].to_numpy(), kind="stable")
@@ -181,17 +185,16 @@ def encode_words(documents: DataFrame, split: Split, segment: Callable[[list[str
                       for name in ("sizes", "ids"))
         size, begin = np.zeros(len(order), np.int32), np.zeros(len(order), np.int64)
         size[order], begin[order] = sizes, np.cumsum(sizes, dtype=np.int64) - sizes
-        bounds, tokens, counts = digits[0].offsets.to_numpy(), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        bounds, ids, tables = digits[0].offsets.to_numpy(), ids.astype(np.int32), []
         for a, b in itertools.pairwise([*range(0, len(doc_ids), TEXTS), len(doc_ids)]):
             low, middle, high = (d.values.to_numpy()[bounds[a]:bounds[b]].astype(np.uint32) for d in digits)
             places = (high << 16) | (middle << 8) | low
             length = size[places]
             ends = np.concatenate([[0], np.cumsum(length, dtype=np.int64)])
             at = np.repeat(begin[places] - ends[:-1], length) + np.arange(ends[-1])
-            tokens.append(ids[at].astype(np.int32))
-            counts.append(np.diff(ends[bounds[a:b + 1] - bounds[a]]))
-        return pa.table([doc_ids, pa.ListArray.from_arrays(
-            np.cumsum(np.concatenate(counts), dtype=np.int32), np.concatenate(tokens))], names)
+            tables.append(pa.table([doc_ids.slice(a, b - a), pa.ListArray.from_arrays(
+                ends[bounds[a:b + 1] - bounds[a]].astype(np.int32), ids[at])], names))
+        return pa.concat_tables(tables)
 
     id_type = to_arrow_type(columns.schema["doc_id"].dataType)
     slices = columns.mapInArrow(cut, "key long, slice long, texts binary, shares binary, words string"
